@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartwright.plans import approx as A
 from chartwright.plans import dashboard as D
+from chartwright.plans import history as H
 from chartwright.plans import layers as L
+from chartwright.plans import quality as Q
+from chartwright.plans import snapshots as S
 from chartwright.sources import raw as R
 from chartwright.session import apply_runtime_conf
 
@@ -126,3 +130,103 @@ def danceability_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_danceability_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.energy_danceability_grid(silver_rows(spark, data_dir))
+
+
+def silver_by_song_key(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Silver with chart rows matched to tracks of the same title and artist, not rank."""
+    apply_runtime_conf(spark)
+    tracks = L.bronze_tracks(R.raw_tracks(spark, data_dir))
+    charts = L.bronze_charts(R.raw_charts(spark, data_dir), extra=("song_title", "artist"))
+    return L.silver(charts, tracks, on=L.SONG_KEY, as_of=as_of)
+
+
+def top_tracks_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.top_tracks_per_snapshot(silver_rows(spark, data_dir))
+
+
+def top_artists_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.top_artists_per_snapshot(silver_rows(spark, data_dir))
+
+
+def market_comparison_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.market_comparison_per_snapshot(silver_rows(spark, data_dir))
+
+
+def popularity_split_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.popularity_split_per_snapshot(silver_rows(spark, data_dir))
+
+
+def explicit_split_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.explicit_split_per_snapshot(silver_rows(spark, data_dir))
+
+
+def summary_stats_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.summary_stats_per_snapshot(silver_rows(spark, data_dir))
+
+
+def approx_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_summary_stats(silver_rows(spark, data_dir))
+
+
+def approx_titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_titles_by_year(silver_rows(spark, data_dir))
+
+
+def streams_quantiles_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.streams_quantiles_by_market(silver_rows(spark, data_dir))
+
+
+def approx_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.approx_top_artists(silver_rows(spark, data_dir))
+
+
+def _charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    return R.raw_charts(spark, data_dir)
+
+
+def track_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.track_chart_runs(_charts(spark, data_dir))
+
+
+def artist_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.artist_chart_history(_charts(spark, data_dir))
+
+
+def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.rank_movement(_charts(spark, data_dir))
+
+
+def new_entries_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.new_entries_per_snapshot(_charts(spark, data_dir))
+
+
+def landing_report_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.landing_report_per_snapshot(_charts(spark, data_dir))
+
+
+def duration_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.duration_classes(_charts(spark, data_dir))
+
+
+def dedup_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.dedup_chart_rows(_charts(spark, data_dir))
+
+
+def chart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.chart_quality_report(_charts(spark, data_dir), R.raw_tracks(spark, data_dir))
+
+
+def track_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    return Q.track_quality_report(R.raw_tracks(spark, data_dir))
+
+
+def duplicate_track_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_runtime_conf(spark)
+    return Q.duplicate_track_ranks(R.raw_tracks(spark, data_dir))
+
+
+def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows silver leaves out, with the reason (computed, not stored)."""
+    return Q.silver_rejects(_charts(spark, data_dir), R.raw_tracks(spark, data_dir))
