@@ -15,8 +15,10 @@ from chartwright.plans import approx as A
 from chartwright.plans import dashboard as D
 from chartwright.plans import history as H
 from chartwright.plans import layers as L
+from chartwright.plans import pipeline as P
 from chartwright.plans import quality as Q
 from chartwright.plans import snapshots as S
+from chartwright.plans import views as V
 from chartwright.sources import raw as R
 from chartwright.session import apply_runtime_conf
 
@@ -230,3 +232,84 @@ def duplicate_track_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart rows silver leaves out, with the reason (computed, not stored)."""
     return Q.silver_rejects(_charts(spark, data_dir), R.raw_tracks(spark, data_dir))
+
+
+# Jobs that write the layer tables. Each keeps its tables under its own
+# prefix, so the jobs can run side by side in one catalog.
+
+def ingest_alltime_tracks(spark: SparkSession, data_dir: str, prefix: str = "cw_ingest") -> DataFrame:
+    """Raw all-time rows to bronze tracks behind the schema guard; the stored rows."""
+    apply_runtime_conf(spark)
+    P.setup_environment(spark, prefix)
+    return P.ingest_tracks(spark, R.raw_tracks(spark, data_dir), prefix)
+
+
+def ingest_chart_positions(spark: SparkSession, data_dir: str, prefix: str = "cw_ingest") -> DataFrame:
+    """Raw chart rows to bronze charts laid out by snapshot date; the stored rows."""
+    apply_runtime_conf(spark)
+    P.setup_environment(spark, prefix)
+    return P.ingest_charts(spark, R.raw_charts(spark, data_dir), prefix)
+
+
+def build_silver(spark: SparkSession, data_dir: str, prefix: str = "cw_layers") -> DataFrame:
+    """Both ingests, then silver from the stored bronze tables; the stored silver rows."""
+    apply_runtime_conf(spark)
+    P.setup_environment(spark, prefix)
+    P.ingest_tracks(spark, R.raw_tracks(spark, data_dir), prefix)
+    P.ingest_charts(spark, R.raw_charts(spark, data_dir), prefix)
+    return P.build_silver(spark, prefix, AS_OF)
+
+
+def build_gold_summary(spark: SparkSession, data_dir: str, prefix: str = "cw_layers") -> DataFrame:
+    """Silver, then gold from the stored silver table; gold newest snapshot first."""
+    build_silver(spark, data_dir, prefix)
+    return P.build_gold(spark, prefix)
+
+
+def refresh_all_layers(spark: SparkSession, data_dir: str, prefix: str = "cw_refresh") -> DataFrame:
+    """The whole refresh from raw rows to the stored gold summary."""
+    apply_runtime_conf(spark)
+    return P.refresh_all_layers(spark, R.raw_tracks(spark, data_dir), R.raw_charts(spark, data_dir),
+                                prefix, as_of=AS_OF)
+
+
+# Landing time that splits the two loads of the incremental refresh (UTC).
+INCREMENTAL_SPLIT = "2026-01-01 00:00:00"
+
+
+def incremental_snapshot_refresh(spark: SparkSession, data_dir: str, prefix: str = "cw_incremental") -> DataFrame:
+    """Rows landed before the split, then the later ones, rebuilding only touched snapshots."""
+    apply_runtime_conf(spark)
+    return P.incremental_refresh(spark, R.raw_tracks(spark, data_dir), R.raw_charts(spark, data_dir),
+                                 prefix, INCREMENTAL_SPLIT, as_of=AS_OF)
+
+
+# The snapshot whose bronze partition the single-snapshot load replaces.
+PARTITION_SNAPSHOT = "2024-06-01"
+
+
+def ingest_snapshot_partition(spark: SparkSession, data_dir: str, prefix: str = "cw_partition") -> DataFrame:
+    """Replace one snapshot's partition of bronze charts; the stored rows of that snapshot.
+
+    An empty bronze table is first filled with every snapshot, so the run
+    shows the other partitions staying as they were.
+    """
+    apply_runtime_conf(spark)
+    P.setup_environment(spark, prefix)
+    raw = R.raw_charts(spark, data_dir)
+    if spark.table(P.charts_table(prefix)).limit(1).count() == 0:
+        P.ingest_charts(spark, raw, prefix)
+    return P.ingest_snapshot(spark, raw, prefix, PARTITION_SNAPSHOT)
+
+
+def silver_rejected_rows(spark: SparkSession, data_dir: str, prefix: str = "cw_layers") -> DataFrame:
+    """Chart rows silver leaves out, written to the quarantine table beside silver."""
+    apply_runtime_conf(spark)
+    return P.write_silver_rejects(spark, R.raw_charts(spark, data_dir), R.raw_tracks(spark, data_dir), prefix)
+
+
+def publish_dashboard_views(spark: SparkSession, data_dir: str, prefix: str = "cw_views") -> DataFrame:
+    """Refresh silver, publish the six gold-layer views over it, and count each view's rows."""
+    build_silver(spark, data_dir, prefix)
+    views = V.publish_views(spark, prefix, P.silver_table(prefix))
+    return V.view_row_counts(spark, views)
