@@ -19,7 +19,10 @@ from chartwright.plans import pipeline as P
 from chartwright.plans import quality as Q
 from chartwright.plans import snapshots as S
 from chartwright.plans import views as V
+from chartwright.schemas import CSV_QUARANTINE
+from chartwright.sources import csv_lines as CL
 from chartwright.sources import raw as R
+from chartwright.sources import tables as T
 from chartwright.session import apply_runtime_conf
 
 # Fixed evaluation date of the reports, so that day counts are reproducible.
@@ -313,3 +316,32 @@ def publish_dashboard_views(spark: SparkSession, data_dir: str, prefix: str = "c
     build_silver(spark, data_dir, prefix)
     views = V.publish_views(spark, prefix, P.silver_table(prefix))
     return V.view_row_counts(spark, views)
+
+
+def _write_quarantine(spark: SparkSession, rejected: DataFrame, prefix: str, name: str) -> None:
+    T.create_layers(spark, prefix)
+    table = T.table_name(prefix, "bronze", name)
+    T.create_table(spark, table, CSV_QUARANTINE)
+    T.overwrite_table(rejected, table)
+
+
+def parse_chart_csv_lines(spark: SparkSession, data_dir: str, prefix: str = "cw_csv") -> DataFrame:
+    """Typed rows of the landed chart CSV files; malformed lines go to a quarantine table."""
+    apply_runtime_conf(spark)
+    rows, rejected = CL.parse_chart_lines(R.csv_lines(spark, data_dir))
+    _write_quarantine(spark, rejected, prefix, "charts_csv_quarantine")
+    return rows
+
+
+def parse_alltime_csv_lines(spark: SparkSession, data_dir: str, prefix: str = "cw_csv") -> DataFrame:
+    """Typed rows of the landed all-time CSV files; malformed lines go to a quarantine table."""
+    apply_runtime_conf(spark)
+    rows, rejected = CL.parse_alltime_lines(R.csv_lines(spark, data_dir))
+    _write_quarantine(spark, rejected, prefix, "alltime_csv_quarantine")
+    return rows
+
+
+def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed CSV file, its lines counted by outcome."""
+    apply_runtime_conf(spark)
+    return CL.file_report(R.csv_lines(spark, data_dir))
