@@ -19,11 +19,12 @@ from chartwright.plans import pipeline as P
 from chartwright.plans import quality as Q
 from chartwright.plans import snapshots as S
 from chartwright.plans import views as V
-from chartwright.schemas import CSV_QUARANTINE
+from chartwright.schemas import BRONZE_CHARTS, CSV_QUARANTINE, RAW_CHARTS, SILVER, column_names
 from chartwright.sources import csv_lines as CL
 from chartwright.sources import raw as R
 from chartwright.sources import tables as T
 from chartwright.session import apply_runtime_conf
+from chartwright.streaming import ingest as ST
 
 # Fixed evaluation date of the reports, so that day counts are reproducible.
 AS_OF = "2026-01-10"
@@ -345,3 +346,49 @@ def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed CSV file, its lines counted by outcome."""
     apply_runtime_conf(spark)
     return CL.file_report(R.csv_lines(spark, data_dir))
+
+
+# Streaming jobs. Each binds its tables and progress to the source it reads,
+# runs until everything landed so far is processed, and returns the table it
+# maintains. Run again, it picks up only what landed since.
+
+def stream_chart_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart rows appended to bronze charts as they land, exactly once across restarts."""
+    apply_runtime_conf(spark)
+    source = R.table_path(data_dir, R.RAW_CHARTS_TABLE)
+    prefix = ST.source_prefix("cw_stream", source)
+    ST.run(ST.start_chart_ingest(spark, source, prefix))
+    return T.read_table(spark, P.charts_table(prefix), column_names(BRONZE_CHARTS))
+
+
+def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver built continuously from arriving chart rows and the stored track table."""
+    apply_runtime_conf(spark)
+    source = R.table_path(data_dir, R.RAW_CHARTS_TABLE)
+    prefix = ST.source_prefix("cw_stream_silver", source)
+    P.setup_environment(spark, prefix)
+    P.ingest_tracks(spark, R.raw_tracks(spark, data_dir), prefix)
+    ST.run(ST.start_silver(spark, source, prefix, AS_OF))
+    return T.read_table(spark, P.silver_table(prefix), column_names(SILVER))
+
+
+def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gold summary kept current while chart rows arrive, late rows included."""
+    apply_runtime_conf(spark)
+    source = R.table_path(data_dir, R.RAW_CHARTS_TABLE)
+    prefix = ST.source_prefix("cw_stream_gold", source)
+    P.setup_environment(spark, prefix)
+    P.ingest_tracks(spark, R.raw_tracks(spark, data_dir), prefix)
+    ST.run(ST.start_gold(spark, source, prefix, AS_OF))
+    return L.gold_sorted(T.read_table(spark, P.gold_table(prefix)))
+
+
+def stream_csv_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed chart CSV lines parsed as a stream into typed rows, with a quarantine."""
+    apply_runtime_conf(spark)
+    source = R.table_path(data_dir, R.CSV_LINES_TABLE)
+    prefix = ST.source_prefix("cw_stream_csv", source)
+    ST.run(*ST.start_csv_lines(spark, source, prefix))
+    table = ST.parsed_rows_table(prefix)
+    columns = [*RAW_CHARTS.fieldNames(), "snapshot_date", "file_name", "line_no"]
+    return T.read_table(spark, table, columns)

@@ -74,7 +74,7 @@ def create_table(spark: SparkSession, table: str, schema: StructType,
                  partition_by: Sequence[str] = ()) -> None:
     """Create an empty typed Parquet table if it does not exist."""
     parts = f" PARTITIONED BY ({', '.join(ident(c) for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl_columns(schema)}) USING PARQUET{parts}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl_columns(schema)}) USING parquet{parts}")
 
 
 def create_tables(spark: SparkSession, prefix: str) -> list[str]:
