@@ -78,6 +78,9 @@ def classify_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     text = clean_line(F.col("line"))
     staged = lines.select("file_name", "line_no", "line", text.alias("_text"))
     staged = staged.withColumn("_cells", split_cells(F.col("_text")))
+    # Unquote every cell once, in its own projection, so the typed columns
+    # below read plain values instead of each repeating the unquoting.
+    staged = staged.withColumn("_values", F.transform("_cells", unquote))
     outcome = (F.when(F.col("line_no") == 1, F.lit("header"))
                .when(F.col("_text") == "", F.lit("empty"))
                .when(F.size("_cells") > len(schema.fields), F.lit("quarantined"))
@@ -87,7 +90,7 @@ def classify_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 def typed_rows(classified: DataFrame, schema: StructType) -> DataFrame:
     """The data lines bound to ``schema`` by position, with file name and line number."""
-    cells = [unquote(F.try_element_at("_cells", F.lit(i + 1))) for i in range(len(schema.fields))]
+    cells = [F.try_element_at("_values", F.lit(i + 1)) for i in range(len(schema.fields))]
     return (classified.where(F.col("_outcome") == "data")
             .select(*[typed_cell(c, f.dataType).alias(f.name) for c, f in zip(cells, schema.fields)],
                     "file_name", "line_no"))
@@ -136,7 +139,7 @@ def file_report(lines: DataFrame) -> DataFrame:
     """Per landed file: lines by outcome, and typed rows whose rank cell is unreadable."""
     charts = classify_lines(chart_lines(lines), RAW_CHARTS)
     alltime = classify_lines(alltime_lines(lines), RAW_TRACKS)
-    rank = unquote(F.try_element_at("_cells", F.lit(1)))
+    rank = F.try_element_at("_values", F.lit(1))
     null_key = (F.col("_outcome") == "data") & typed_cell(rank, IntegerType()).isNull()
     tagged = charts.unionByName(alltime).select(
         "file_name", "_outcome", null_key.alias("_null_key"), (F.col("_text") == "").alias("_empty"))
