@@ -54,12 +54,35 @@ def _field_width(field) -> Column:
     return F.lit(8)
 
 
+# Measurements by input signature: the same plan over the same files has the same size.
+_MEASURED: dict[tuple, tuple[int, int]] = {}
+
+
+def _signature(df: DataFrame) -> tuple | None:
+    """Plan hash and input files; None when the frame does not read files."""
+    files = tuple(sorted(df.inputFiles()))
+    if not files:
+        return None
+    return df.semanticHash(), files
+
+
 def measure(df: DataFrame) -> tuple[int, int]:
-    """Row count and an upper estimate of in-memory bytes, in one aggregation."""
+    """Row count and an upper estimate of in-memory bytes, in one aggregation.
+
+    A frame read from files is measured once per process: its signature
+    covers the plan and the file names, and Spark writes new files under
+    new names, so rewritten input is measured again.
+    """
+    key = _signature(df)
+    if key is not None and key in _MEASURED:
+        return _MEASURED[key]
     widths = [_field_width(f) for f in df.schema.fields] or [F.lit(0)]
     row_bytes = reduce(lambda a, b: a + b, widths) + F.lit(ROW_OVERHEAD_BYTES)
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(row_bytes).alias("b")).first()
-    return int(row["n"]), int(row["b"] or 0)
+    result = int(row["n"]), int(row["b"] or 0)
+    if key is not None:
+        _MEASURED[key] = result
+    return result
 
 
 def fits_broadcast(df: DataFrame, max_bytes: int | None = None) -> bool:

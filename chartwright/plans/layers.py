@@ -116,13 +116,30 @@ def silver(charts: DataFrame, tracks: DataFrame, on: Sequence[tuple[str, str]] =
     )
 
 
-def gold(silver_rows: DataFrame) -> DataFrame:
+def gold(silver_rows: DataFrame, presummarize: bool = True) -> DataFrame:
     """One row per snapshot: track count, stream extremes and label maxima.
 
     The three labels are the greatest values in code-point order, not the
     most frequent ones, so 'Media' outranks 'Alta'. The result is not sorted;
     :func:`gold_sorted` orders it newest snapshot first for presentation.
+
+    A maximum over text has no fixed-width buffer, so Spark computes it with
+    a sort-based aggregate. With ``presummarize`` the rows are first reduced
+    by a hash aggregate to one row per (snapshot, country, market, band),
+    and only those few rows are sorted. Streaming callers pass ``False``, as
+    a stream allows one aggregation step.
     """
+    if presummarize:
+        cells = silver_rows.groupBy("snapshot_date", "country", "market_type", "popularity_category").agg(
+            F.count("track_id").alias("_n"), F.max("streams").alias("_max"), F.min("streams").alias("_min"))
+        return cells.groupBy("snapshot_date").agg(
+            F.sum("_n").cast("long").alias("total_tracks_on_chart"),
+            F.max("_max").alias("max_daily_streams"),
+            F.min("_min").alias("min_daily_streams"),
+            F.max("country").alias("primary_country"),
+            F.max("market_type").alias("market_segment"),
+            F.max("popularity_category").alias("top_popularity_level"),
+        ).select(*column_names(GOLD))
     return silver_rows.groupBy("snapshot_date").agg(
         F.count("track_id").alias("total_tracks_on_chart"),
         F.max("streams").alias("max_daily_streams"),

@@ -134,7 +134,7 @@ def start_gold(spark: SparkSession, source: str, prefix: str, as_of: str | None
                available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the gold summary current: each batch rewrites the snapshots it touched."""
     table = P.gold_table(prefix)
-    summary = L.gold(_silver_stream(spark, source, prefix, as_of, max_files_per_trigger))
+    summary = L.gold(_silver_stream(spark, source, prefix, as_of, max_files_per_trigger), presummarize=False)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         T.replace_partitions(batch, table)
