@@ -112,10 +112,35 @@ def check_schema(df: DataFrame, expected: StructType) -> None:
         raise SchemaMismatch(f"missing {missing}, unexpected {extra}, retyped {retyped}")
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    """The table's partition columns, from its description."""
+    names, in_section = [], False
+    for row in spark.sql(f"DESCRIBE TABLE {table}").collect():
+        name = (row.col_name or "").strip()
+        if name == "# Partition Information":
+            in_section = True
+        elif in_section and name and not name.startswith("#"):
+            names.append(name)
+        elif in_section and not name:
+            break
+    return names
+
+
 def _aligned(df: DataFrame, table: str) -> DataFrame:
-    target = df.sparkSession.table(table)
+    """The frame checked against the table, in its column order, ready for ``insertInto``.
+
+    For a partitioned table the rows are rebalanced on the partition columns
+    first: each task then writes few partitions, so the write makes
+    files of the advisory size instead of one small file per partition per
+    task, and adaptive execution splits a partition that holds a large
+    share of the rows.
+    """
+    spark = df.sparkSession
+    target = spark.table(table)
     check_schema(df, target.schema)
-    return df.select(*target.columns)
+    aligned = df.select(*target.columns)
+    parts = partition_columns(spark, table)
+    return aligned.hint("rebalance", *parts) if parts else aligned
 
 
 @contextmanager
