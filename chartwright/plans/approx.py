@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from chartwright.functions import classify as C
 from chartwright.plans import dashboard as D
+from chartwright.plans.layers import over_silver_sql
 
 # Relative standard deviation of the distinct-count sketch; 5% error is five of these.
 DISTINCT_RSD = 0.01
@@ -52,3 +53,10 @@ def approx_top_artists(silver: DataFrame, k: int = D.TOP_ARTISTS) -> DataFrame:
     totals = silver.groupBy("artist_name").agg(F.sum("streams").alias("total_streams"))
     return (totals.orderBy(F.col("total_streams").desc_nulls_last(), F.col("artist_name").asc_nulls_first())
             .limit(k))
+
+
+# DuckDB statement for the exact top artists, which the approximate query also returns.
+APPROX_TOP_ARTISTS_SQL = over_silver_sql("""
+SELECT artist_name, SUM(streams) AS total_streams FROM silver GROUP BY artist_name
+ORDER BY total_streams DESC NULLS LAST, artist_name ASC NULLS FIRST LIMIT 10
+""")
