@@ -171,17 +171,19 @@ def load_landed_rows(spark: SparkSession, raw_charts: DataFrame, prefix: str, at
     T.replace_partitions(T.read_table(spark, stage), landed)
 
     # 2. Bronze charts, silver and gold for the touched snapshots only. The
-    # list of touched dates is broadcast: it holds at most one row per
-    # calendar day, whatever the number of chart rows.
+    # list of touched dates has at most one row per calendar day; it is
+    # broadcast after the usual size check.
     touched_stored = T.read_table(spark, stage).select("snapshot_date").distinct()
-    bronze = T.read_table(spark, landed).join(F.broadcast(touched_stored), "snapshot_date", "left_semi")
+
+    def only_touched(df: DataFrame) -> DataFrame:
+        return join_small_side(df, touched_stored, "snapshot_date", "left_semi")
+
+    bronze = only_touched(T.read_table(spark, landed))
     T.replace_partitions(bronze.select(*column_names(BRONZE_CHARTS)), charts_table(prefix))
-    charts = T.read_table(spark, charts_table(prefix)).join(
-        F.broadcast(touched_stored), "snapshot_date", "left_semi")
+    charts = only_touched(T.read_table(spark, charts_table(prefix)))
     tracks = T.read_table(spark, tracks_table(prefix))
     T.replace_partitions(L.silver(charts, tracks, cutoff=cutoff, as_of=as_of), silver_table(prefix))
-    silver = T.read_table(spark, silver_table(prefix)).join(
-        F.broadcast(touched_stored), "snapshot_date", "left_semi")
+    silver = only_touched(T.read_table(spark, silver_table(prefix)))
     T.replace_partitions(L.gold(silver), gold_table(prefix))
     return L.gold_sorted(T.read_table(spark, gold_table(prefix)))
 
@@ -190,12 +192,12 @@ def incremental_refresh(spark: SparkSession, raw_tracks: DataFrame, raw_charts:
                         split_at: str, at: Clock = None, as_of: str | None = None) -> DataFrame:
     """Two loads split by landing time: rows landed before ``split_at``, then the rest.
 
-    Tracks load once. The second load appends late and resent files and
+    ``split_at`` is a UTC instant written ``YYYY-MM-DD HH:MM:SS``. Tracks load once. The second load appends late and resent files and
     rebuilds only the snapshots they carry; the final gold equals a full
     rebuild over all rows.
     """
     setup_environment(spark, prefix)
     ingest_tracks(spark, raw_tracks, prefix, at)
-    cut = F.lit(split_at).cast("timestamp")
+    cut = F.lit(f"{split_at}Z").cast("timestamp")
     load_landed_rows(spark, raw_charts.where(F.col("landed_at") < cut), prefix, at, as_of)
     return load_landed_rows(spark, raw_charts.where(F.col("landed_at") >= cut), prefix, at, as_of)

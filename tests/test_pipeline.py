@@ -182,3 +182,31 @@ def test_plans_are_native_pruned_and_bounded(spark, small_dir):
     assert "WindowGroupLimit" in _plan(per)
     summary = D.ds_summary_stats(silver)
     assert "streams_2025_billions" in _plan(summary) and "song_title" not in _plan(summary)
+
+
+def test_views_read_like_the_dataframe_queries(spark, small_dir):
+    from chartwright.plans import views as V
+    prefix = "t_views"
+    P.setup_environment(spark, prefix)
+    P.ingest_tracks(spark, R.raw_tracks(spark, small_dir), prefix)
+    P.ingest_charts(spark, R.raw_charts(spark, small_dir), prefix)
+    silver = P.build_silver(spark, prefix, "2026-01-10")
+    names = V.publish_views(spark, prefix, P.silver_table(prefix))
+    assert len(names) == 6
+    pairs = {"top_tracks": D.ds_top_tracks, "top_artists": D.ds_top_artists,
+             "explicit_split": D.ds_explicit_split, "popularity_split": D.ds_popularity_split,
+             "market_comparison": D.ds_market_comparison, "energy_danceability": D.ds_energy_danceability}
+    for name, fn in pairs.items():
+        assert_same_rows(rows_of(spark.table(V.view_name(prefix, name))), rows_of(fn(silver)))
+    counts = {r.view_name: r.rows for r in V.view_row_counts(spark, names).collect()}
+    assert counts[V.view_name(prefix, "top_tracks")] == 20
+
+
+def test_overwrite_with_new_schema_replaces_layout(spark, small_dir):
+    prefix = "t_schema"
+    P.setup_environment(spark, prefix)
+    table = P.tracks_table(prefix)
+    wider = L.bronze_tracks(R.raw_tracks(spark, small_dir)).withColumn("valence", F.lit(0.5))
+    T.overwrite_table(wider, table, partition_by=("release_date",), replace_schema=True)
+    assert "valence" in spark.table(table).columns
+    assert T.partition_columns(spark, table) == ["release_date"]
