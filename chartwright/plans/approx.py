@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions import classify as C
+from chartwright.operators.topk import top_groups
 from chartwright.plans import dashboard as D
 from chartwright.plans.layers import over_silver_sql
 
@@ -50,9 +51,8 @@ def approx_top_artists(silver: DataFrame, k: int = D.TOP_ARTISTS) -> DataFrame:
     sends one running sum per artist per task, so the exact totals already
     meet any stated error bound and no heavy-hitter sketch is needed.
     """
-    totals = silver.groupBy("artist_name").agg(F.sum("streams").alias("total_streams"))
-    return (totals.orderBy(F.col("total_streams").desc_nulls_last(), F.col("artist_name").asc_nulls_first())
-            .limit(k))
+    return top_groups(silver, ["artist_name"], [F.sum("streams").alias("total_streams")],
+                      [F.col("total_streams").desc_nulls_last(), F.col("artist_name").asc_nulls_first()], k)
 
 
 # DuckDB statement for the exact top artists, which the approximate query also returns.

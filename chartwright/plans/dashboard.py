@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions import classify as C
+from chartwright.operators.topk import top_k
 from chartwright.plans.layers import over_silver_sql
 
 TOP_TRACKS = 20
@@ -27,12 +28,10 @@ def ds_all_rows(silver: DataFrame) -> DataFrame:
 
 def ds_top_tracks(silver: DataFrame, k: int = TOP_TRACKS) -> DataFrame:
     """The k rows with the most streams (unrounded sort), streams shown rounded."""
-    return (silver
-            .orderBy(F.col("streams").desc_nulls_last(), F.col("track_name").asc_nulls_first(),
-                     F.col("artist_name").asc_nulls_first())
-            .limit(k)
-            .select("track_name", "artist_name",
-                    C.round_measure("streams").alias("streams_billions")))
+    order = [F.col("streams").desc_nulls_last(), F.col("track_name").asc_nulls_first(),
+             F.col("artist_name").asc_nulls_first()]
+    return (top_k(silver, order, k)
+            .select("track_name", "artist_name", C.round_measure("streams").alias("streams_billions")))
 
 
 def artist_totals(silver: DataFrame) -> DataFrame:
@@ -44,9 +43,8 @@ def artist_totals(silver: DataFrame) -> DataFrame:
 
 def ds_top_artists(silver: DataFrame, k: int = TOP_ARTISTS) -> DataFrame:
     """The k artists with the greatest rounded total streams; a joint credit is its own artist."""
-    return (artist_totals(silver)
-            .orderBy(F.col("total_streams").desc_nulls_last(), F.col("artist_name").asc_nulls_first())
-            .limit(k))
+    return top_k(artist_totals(silver),
+                 [F.col("total_streams").desc_nulls_last(), F.col("artist_name").asc_nulls_first()], k)
 
 
 def ds_explicit_split(silver: DataFrame) -> DataFrame:
@@ -72,11 +70,10 @@ def ds_energy_danceability(silver: DataFrame, k: int = TOP_TRACKS) -> DataFrame:
         C.round_measure("danceability").alias("danceability"),
         C.round_measure("energy").alias("energy"),
         C.round_measure("streams").alias("streams"))
-    return (rounded
-            .orderBy(F.col("streams").desc_nulls_last(), F.col("track_name").asc_nulls_first(),
-                     F.col("artist_name").asc_nulls_first(),
-                     F.col("danceability").asc_nulls_first(), F.col("energy").asc_nulls_first())
-            .limit(k))
+    order = [F.col("streams").desc_nulls_last(), F.col("track_name").asc_nulls_first(),
+             F.col("artist_name").asc_nulls_first(), F.col("danceability").asc_nulls_first(),
+             F.col("energy").asc_nulls_first()]
+    return top_k(rounded, order, k)
 
 
 def summary_measures() -> list:
@@ -107,9 +104,8 @@ def kpi_total_tracks(silver: DataFrame) -> DataFrame:
 
 def kpi_top_track(silver: DataFrame) -> DataFrame:
     """Title of a row with the greatest streams; no row when no streams are known."""
-    return (silver.where(F.col("streams").isNotNull())
-            .orderBy(F.col("streams").desc(), F.col("track_name").asc_nulls_first())
-            .limit(1).select("track_name"))
+    order = [F.col("streams").desc(), F.col("track_name").asc_nulls_first()]
+    return top_k(silver.where(F.col("streams").isNotNull()), order, 1).select("track_name")
 
 
 def kpi_top_artist(silver: DataFrame) -> DataFrame:

@@ -8,21 +8,15 @@ holding a large share of all rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions import classify as C
+from chartwright.operators.topk import top_k_per_group
 from chartwright.plans import dashboard as D
 from chartwright.plans.layers import over_silver_sql
 
 
-def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int,
-                    position: str = "position") -> DataFrame:
-    """The first k rows of each group under ``order``, numbered 1..k."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(position, F.row_number().over(w)).where(F.col(position) <= k)
-
-
 def top_tracks_per_snapshot(silver: DataFrame, k: int = D.TOP_TRACKS) -> DataFrame:
     ranked = top_k_per_group(
         silver.select("snapshot_date", "track_name", "artist_name", "streams"),

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from chartwright.plans import layers as L
 from chartwright.plans import pipeline as P
-from chartwright.schemas import BRONZE_CHARTS, CSV_QUARANTINE, RAW_CHARTS, SILVER, column_names
+from chartwright.schemas import BRONZE_CHARTS, CSV_QUARANTINE, GOLD, RAW_CHARTS, SILVER, column_names
 from chartwright.session import checkpoint_root, warehouse_dir
 from chartwright.sources import csv_lines as CL
 from chartwright.sources import tables as T
@@ -40,14 +40,24 @@ def source_prefix(prefix: str, source: str) -> str:
     return f"{prefix}_{digest}"
 
 
-def checkpoint_dir(spark: SparkSession, prefix: str, name: str) -> str:
-    """Progress folder of one stream, tied to the warehouse that holds its tables.
+def _created(spark: SparkSession, table: str) -> str:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if (row.col_name or "").strip() == "Created Time":
+            return str(row.data_type)
+    return ""
 
-    Progress only means something next to the tables it was made for, so a
-    session with another warehouse starts from the beginning.
+
+def checkpoint_dir(spark: SparkSession, prefix: str, name: str, table: str) -> str:
+    """Progress folder of the stream that feeds ``table``.
+
+    Progress only means something next to the table it was made for, so the
+    folder is named after the warehouse, the table and the table's creation
+    time: a table created anew, or one in another warehouse, is filled from
+    the beginning instead of inheriting progress it never received.
     """
-    warehouse = hashlib.sha1(warehouse_dir(spark).encode()).hexdigest()[:8]
-    return os.path.join(checkpoint_root(spark), "streams", f"{prefix}_{warehouse}", name)
+    owner = f"{warehouse_dir(spark)}|{table}|{_created(spark, table)}"
+    key = hashlib.sha1(owner.encode()).hexdigest()[:12]
+    return os.path.join(checkpoint_root(spark), "streams", prefix, f"{name}_{key}")
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
@@ -105,7 +115,7 @@ def start_chart_ingest(spark: SparkSession, source: str, prefix: str, available_
     table = P.charts_table(prefix)
     _create_stream_table(spark, table, BRONZE_CHARTS, ("snapshot_date",))
     rows = L.bronze_charts(read_landed(spark, source, max_files_per_trigger=max_files_per_trigger))
-    return append_to_table(rows, table, checkpoint_dir(spark, prefix, "bronze_charts"),
+    return append_to_table(rows, table, checkpoint_dir(spark, prefix, "bronze_charts", table),
                            ("snapshot_date",), available_now)
 
 
@@ -126,7 +136,7 @@ def start_silver(spark: SparkSession, source: str, prefix: str, as_of: str | Non
     table = P.silver_table(prefix)
     _create_stream_table(spark, table, SILVER, ("snapshot_date",))
     rows = _silver_stream(spark, source, prefix, as_of, max_files_per_trigger)
-    return append_to_table(rows, table, checkpoint_dir(spark, prefix, "silver"), ("snapshot_date",),
+    return append_to_table(rows, table, checkpoint_dir(spark, prefix, "silver", table), ("snapshot_date",),
                            available_now)
 
 
@@ -134,13 +144,14 @@ def start_gold(spark: SparkSession, source: str, prefix: str, as_of: str | None
                available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the gold summary current: each batch rewrites the snapshots it touched."""
     table = P.gold_table(prefix)
+    T.create_table(spark, table, GOLD, ("snapshot_date",))
     summary = L.gold(_silver_stream(spark, source, prefix, as_of, max_files_per_trigger), presummarize=False)
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         T.replace_partitions(batch, table)
 
     writer = (summary.writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint_dir(spark, prefix, "gold"))
+              .option("checkpointLocation", checkpoint_dir(spark, prefix, "gold", table))
               .foreachBatch(upsert))
     return _trigger(writer, available_now, None).start()
 
@@ -155,8 +166,9 @@ def start_csv_lines(spark: SparkSession, source: str, prefix: str, available_now
     rows, rejected = CL.parse_chart_lines(lines)
     T.create_table(spark, rows_table, rows.schema)
     T.create_table(spark, q_table, CSV_QUARANTINE)
-    return (append_to_table(rows, rows_table, checkpoint_dir(spark, prefix, "csv_rows"), (), available_now),
-            append_to_table(rejected, q_table, checkpoint_dir(spark, prefix, "csv_quarantine"), (),
+    return (append_to_table(rows, rows_table, checkpoint_dir(spark, prefix, "csv_rows", rows_table), (),
+                            available_now),
+            append_to_table(rejected, q_table, checkpoint_dir(spark, prefix, "csv_quarantine", q_table), (),
                             available_now))
 
 

@@ -99,3 +99,15 @@ def test_csv_line_stream_matches_batch(spark, small_dir, landing):
     assert_same_rows(rows_of(got), rows_of(rows))
     q = spark.table(f"{prefix}_bronze.charts_csv_quarantine").select(*rejected.columns)
     assert_same_rows(rows_of(q), rows_of(rejected))
+
+
+def test_recreated_table_is_filled_again(spark, small_dir, landing):
+    charts = R.raw_charts(spark, small_dir)
+    prefix = "t_stream_recreate"
+    _land(charts, landing, "a")
+    ST.run(ST.start_chart_ingest(spark, landing + "/*", prefix))
+    n = spark.table(P.charts_table(prefix)).count()
+    spark.sql(f"DROP TABLE {P.charts_table(prefix)}")
+    time.sleep(1)
+    ST.run(ST.start_chart_ingest(spark, landing + "/*", prefix))
+    assert spark.table(P.charts_table(prefix)).count() == n == charts.count()
