@@ -129,9 +129,7 @@ LANDED_COLUMNS = [*column_names(BRONZE_CHARTS)[:-2], "file_name", "landed_at",
 
 def _ensure_landed(spark: SparkSession, prefix: str) -> str:
     table = landed_table(prefix)
-    if not spark.catalog.tableExists(table):
-        (spark.createDataFrame([], _landed_schema()).write.format("parquet")
-         .partitionBy("snapshot_date").saveAsTable(table))
+    T.create_table(spark, table, _landed_schema(), ("snapshot_date",))
     return table
 
 
@@ -167,7 +165,8 @@ def load_landed_rows(spark: SparkSession, raw_charts: DataFrame, prefix: str, at
              .drop("_first_load"))
     merged = kept.select(*LANDED_COLUMNS).unionByName(fresh.select(*LANDED_COLUMNS))
     stage = T.table_name(prefix, "bronze", "charts_landed_stage")
-    merged.write.mode("overwrite").format("parquet").saveAsTable(stage)
+    T.create_table(spark, stage, _landed_schema())
+    T.overwrite_table(merged, stage)
     T.replace_partitions(T.read_table(spark, stage), landed)
 
     # 2. Bronze charts, silver and gold for the touched snapshots only. The

@@ -70,11 +70,41 @@ def _ddl_columns(schema: StructType) -> str:
     return ", ".join(f"{ident(f.name)} {f.dataType.simpleString().upper()}" for f in schema.fields)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def _default_location(spark: SparkSession, table: str) -> str:
+    db, name = table.split(".")
+    return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{name}"
+
+
 def create_table(spark: SparkSession, table: str, schema: StructType,
                  partition_by: Sequence[str] = ()) -> None:
-    """Create an empty typed Parquet table if it does not exist."""
+    """Create an empty typed Parquet table if it does not exist.
+
+    A session catalog without a metastore forgets its tables when the
+    session ends, while their folders stay in the warehouse. When the table
+    is unknown but its folder is there, the table is registered over that
+    folder (and its partitions recovered) instead of failing, so a job can
+    run again in a new session on the same warehouse.
+    """
+    if spark.catalog.tableExists(table):
+        return
     parts = f" PARTITIONED BY ({', '.join(ident(c) for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl_columns(schema)}) USING parquet{parts}")
+    ddl = f"CREATE TABLE {table} ({_ddl_columns(schema)}) USING parquet{parts}"
+    location = _default_location(spark, table)
+    if path_exists(spark, location):
+        spark.sql(f"{ddl} LOCATION '{location}'")
+        # A folder kept by a streaming file sink is read through the sink's
+        # log, which lists partitions itself; only plain folders need recovery.
+        if partition_by and partition_columns(spark, table):
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    else:
+        spark.sql(ddl)
 
 
 def create_tables(spark: SparkSession, prefix: str) -> list[str]:
@@ -167,6 +197,9 @@ def overwrite_table(df: DataFrame, table: str, partition_by: Sequence[str] = (),
     table anew, laid out by ``partition_by``.
     """
     if replace_schema:
+        spark = df.sparkSession
+        if not spark.catalog.tableExists(table) and path_exists(spark, _default_location(spark, table)):
+            create_table(spark, table, df.schema, partition_by)
         writer = df.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -64,7 +64,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    return T.path_exists(spark, path) and fs.getFileStatus(hpath).isFile()
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType | None = None,
@@ -93,9 +93,13 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def append_to_table(rows: DataFrame, table: str, checkpoint: str, partition_by: tuple[str, ...] = (),
                     available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Append a stream to a catalog table through the exactly-once file sink."""
+    """Append a stream to a catalog table through the exactly-once file sink.
+
+    The layout follows the table as the catalog knows it; a folder kept by
+    the sink is laid out by ``partition_by`` on disk either way.
+    """
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if partition_by:
+    if partition_by and T.partition_columns(rows.sparkSession, table):
         writer = writer.partitionBy(*partition_by)
     return _trigger(writer, available_now, interval).toTable(table)
 

@@ -57,3 +57,19 @@ def test_overwrite_round_trip_keeps_layout(spark):
     T.replace_partitions(spark.createDataFrame([(9, 2001)], "alltime_rank int, release_year int"), table)
     assert sorted(tuple(r) for r in spark.table(table).select("alltime_rank", "release_year").collect()) == \
         [(1, 2000), (1, 2000), (9, 2001)]
+
+
+def test_table_folder_left_by_an_earlier_session_is_registered(spark, tmp_path):
+    prefix = "t_orphan"
+    T.create_layers(spark, prefix)
+    table = T.table_name(prefix, "bronze", "numbers")
+    location = f"{spark.catalog.getDatabase(f'{prefix}_bronze').locationUri.rstrip('/')}/numbers"
+    # Files as a finished session would leave them: a partitioned folder no catalog knows.
+    df = spark.createDataFrame([(1, 2000), (2, 2001)], "alltime_rank int, release_year int")
+    df.write.partitionBy("release_year").parquet(location)
+    schema = StructType([RAW_TRACKS["alltime_rank"], RAW_TRACKS["release_year"]])
+    T.create_table(spark, table, schema, ("release_year",))
+    assert sorted(tuple(r) for r in spark.table(table).select("alltime_rank", "release_year").collect()) == \
+        [(1, 2000), (2, 2001)]
+    T.overwrite_table(spark.createDataFrame([(3, 2002)], "alltime_rank int, release_year int"), table)
+    assert [tuple(r) for r in spark.table(table).select("alltime_rank", "release_year").collect()] == [(3, 2002)]
