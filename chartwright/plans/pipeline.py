@@ -19,7 +19,7 @@ from chartwright.functions import classify as C
 from chartwright.operators.joins import join_small_side
 from chartwright.plans import layers as L
 from chartwright.plans import quality as Q
-from chartwright.schemas import BRONZE_CHARTS, BRONZE_TRACKS, GOLD, SILVER, SILVER_REJECTS, column_names
+from chartwright.schemas import BRONZE_CHARTS, BRONZE_TRACKS, SILVER, SILVER_REJECTS, column_names
 from chartwright.sources import tables as T
 
 Clock = dt.datetime | str | None

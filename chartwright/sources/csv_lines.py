@@ -136,13 +136,22 @@ def file_kind(file_name: Column) -> Column:
 
 
 def file_report(lines: DataFrame) -> DataFrame:
-    """Per landed file: lines by outcome, and typed rows whose rank cell is unreadable."""
+    """Per landed file: lines by outcome, and typed rows whose rank cell is unreadable.
+
+    Files of neither kind are listed too, with their lines and empty lines;
+    no schema applies to them, so they produce no rows.
+    """
     charts = classify_lines(chart_lines(lines), RAW_CHARTS)
     alltime = classify_lines(alltime_lines(lines), RAW_TRACKS)
     rank = F.try_element_at("_values", F.lit(1))
     null_key = (F.col("_outcome") == "data") & typed_cell(rank, IntegerType()).isNull()
-    tagged = charts.unionByName(alltime).select(
+    known = charts.unionByName(alltime).select(
         "file_name", "_outcome", null_key.alias("_null_key"), (F.col("_text") == "").alias("_empty"))
+    kind = file_kind(F.col("file_name"))
+    other = lines.where(kind.isNull()).select(
+        "file_name", F.lit("unparsed").alias("_outcome"), F.lit(False).alias("_null_key"),
+        (clean_line(F.col("line")) == "").alias("_empty"))
+    tagged = known.unionByName(other)
 
     def n(cond: Column) -> Column:
         return F.count(F.when(cond, F.lit(1)))

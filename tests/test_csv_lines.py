@@ -73,6 +73,8 @@ HAND_LINES = [
     ("landing/csv/alltime/b.csv", 1, "alltime_rank,song_title"),
     ("landing/csv/alltime/b.csv", 2, "99999999999,Big,Cy,2.5,Pop,100,1999,UK,False,0.1,0.2,0.3,0.4,alltime_top"),
     ("landing/csv/alltime/b.csv", 3, "5,Five,Di,3,Pop,100,1999,UK,true,0.1,0.2,0.3,0.4,alltime_top,extra"),
+    ("landing/other/c.txt", 1, "not a chart file"),
+    ("landing/other/c.txt", 2, ""),
 ]
 
 
@@ -118,6 +120,9 @@ def test_file_report_balances(hand_lines):
     b = report["landing/csv/alltime/b.csv"]
     assert (b.kind, b.lines, b.data_rows, b.quarantined, b.empty_lines, b.null_key_rows) == \
         ("alltime", 3, 1, 1, 0, 1)
+    c = report["landing/other/c.txt"]
+    assert (c.kind, c.lines, c.data_rows, c.quarantined, c.empty_lines, c.null_key_rows) == \
+        (None, 2, 0, 0, 1, 0)
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])
