@@ -34,6 +34,11 @@ from chartwright.sources import csv_lines as CL
 from chartwright.sources import tables as T
 
 
+# Files per micro-batch: a backlog is worked off in bounded batches, each a
+# point a restarted query resumes from.
+MAX_FILES_PER_TRIGGER = 1000
+
+
 def source_prefix(prefix: str, source: str) -> str:
     """A table prefix bound to one source, so two sources never share tables or progress."""
     digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:8]
@@ -68,7 +73,7 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """A stream of the Parquet rows landing under ``path``, a folder or a single file.
 
     A single file is watched through its folder, filtered to its name.
@@ -110,7 +115,7 @@ def _create_stream_table(spark: SparkSession, table: str, schema: StructType, pa
 
 
 def start_chart_ingest(spark: SparkSession, source: str, prefix: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+                       max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Conform landed chart rows and append them to bronze charts, laid out by snapshot.
 
     Each row is stamped with the time of the micro-batch that loads it.
@@ -131,7 +136,7 @@ def _silver_stream(spark: SparkSession, source: str, prefix: str, as_of: str | N
 
 
 def start_silver(spark: SparkSession, source: str, prefix: str, as_of: str | None = None,
-                 available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 available_now: bool = True, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Join each arriving chart row to the stored track table and append its silver rows.
 
     Tracks are read as a table when the query starts; the join is a
@@ -145,7 +150,7 @@ def start_silver(spark: SparkSession, source: str, prefix: str, as_of: str | Non
 
 
 def start_gold(spark: SparkSession, source: str, prefix: str, as_of: str | None = None,
-               available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+               available_now: bool = True, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Keep the gold summary current: each batch rewrites the snapshots it touched."""
     table = P.gold_table(prefix)
     T.create_table(spark, table, GOLD, ("snapshot_date",))
@@ -161,7 +166,7 @@ def start_gold(spark: SparkSession, source: str, prefix: str, as_of: str | None
 
 
 def start_csv_lines(spark: SparkSession, source: str, prefix: str, available_now: bool = True,
-                    max_files_per_trigger: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse landed chart CSV lines into typed rows and a quarantine, as two exactly-once streams."""
     T.create_layers(spark, prefix)
     rows_table = T.table_name(prefix, "bronze", "charts_csv_rows")
