@@ -74,10 +74,16 @@ def typed_cell(cell: Column, dtype) -> Column:
 
 
 def classify_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Lines with their cells and outcome: header, empty, quarantined or data."""
+    """Lines with their cells and outcome: header, empty, quarantined or data.
+
+    The split runs inside a one-row generator: Catalyst pushes filters
+    through projections by inlining them, which would split every line a
+    second time for the outcome filter, but it does not push them below a
+    generator.
+    """
     text = clean_line(F.col("line"))
-    staged = lines.select("file_name", "line_no", "line", text.alias("_text"))
-    staged = staged.withColumn("_cells", split_cells(F.col("_text")))
+    parsed = F.struct(text.alias("_text"), split_cells(text).alias("_cells"))
+    staged = lines.select("file_name", "line_no", "line", F.inline(F.array(parsed)))
     # Unquote every cell once, in its own projection, so the typed columns
     # below read plain values instead of each repeating the unquoting.
     staged = staged.withColumn("_values", F.transform("_cells", unquote))
