@@ -36,7 +36,7 @@ def _cell(value, dtype):
     return value if value != "" else None
 
 
-def reference_parse(lines, schema):
+def plain_python_parse(lines, schema):
     """Parse (file_name, line_no, line) triples the slow, obvious way."""
     rows, rejected = [], []
     for file_name, line_no, line in lines:
@@ -87,14 +87,14 @@ def hand_lines(spark):
 def _check(lines_df, triples):
     chart_rows, chart_q = CL.parse_chart_lines(lines_df)
     charts = [t for t in triples if t[0].startswith(CL.CHART_FILES)]
-    exp_rows, exp_q = reference_parse(charts, RAW_CHARTS)
+    exp_rows, exp_q = plain_python_parse(charts, RAW_CHARTS)
     exp_rows = [r[:16] + (_snapshot(r[16]),) + r[16:] for r in exp_rows]
     assert_same_rows(rows_of(chart_rows), exp_rows)
     assert_same_rows(rows_of(chart_q), exp_q)
 
     track_rows, track_q = CL.parse_alltime_lines(lines_df)
     tracks = [t for t in triples if t[0].startswith(CL.ALLTIME_FILES)]
-    exp_rows, exp_q = reference_parse(tracks, RAW_TRACKS)
+    exp_rows, exp_q = plain_python_parse(tracks, RAW_TRACKS)
     assert_same_rows(rows_of(track_rows), exp_rows)
     assert_same_rows(rows_of(track_q), exp_q)
 
