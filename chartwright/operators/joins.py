@@ -99,12 +99,16 @@ def join_small_side(large: DataFrame, small: DataFrame, on: Column | str | Seque
     """Join ``large`` to ``small``, broadcasting ``small`` only when measured to fit.
 
     The measurement reads only the columns ``small`` keeps, so it costs one
-    pass over the small side. When it does not fit, Spark plans a sort-merge
-    join and adaptive skew handling splits oversized partitions.
+    pass over the small side. When it does not fit, the join is pinned to a
+    sort-merge join (the planner's own estimate from compressed file sizes
+    could otherwise still pick a broadcast), and adaptive skew handling
+    splits oversized partitions, such as one key holding a third of the rows.
     """
     if how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti") \
             and fits_broadcast(small, max_bytes):
         small = F.broadcast(small)
+    else:
+        small = small.hint("merge")
     return large.join(small, on, how)
 
 

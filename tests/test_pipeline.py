@@ -210,3 +210,19 @@ def test_overwrite_with_new_schema_replaces_layout(spark, small_dir):
     T.overwrite_table(wider, table, partition_by=("release_date",), replace_schema=True)
     assert "valence" in spark.table(table).columns
     assert T.partition_columns(spark, table) == ["release_date"]
+
+
+def test_shuffle_join_path_matches_broadcast_path_with_a_hot_key(spark, small_dir):
+    tracks = L.bronze_tracks(R.raw_tracks(spark, small_dir))
+    charts = L.bronze_charts(R.raw_charts(spark, small_dir))
+    # Made-up skew: a third as many extra chart rows again, all on one rank.
+    hot = charts.where(F.col("track_id") == "1")
+    for _ in range(6):
+        hot = hot.unionByName(hot)
+    skewed = charts.unionByName(hot)
+    broadcast = L.silver(skewed, tracks, as_of="2026-01-10")
+    shuffled = L.silver(skewed, tracks, as_of="2026-01-10", max_broadcast_bytes=0)
+    assert "SortMergeJoin" in _plan(shuffled) and "BroadcastHashJoin" not in _plan(shuffled)
+    assert "BroadcastHashJoin" in _plan(broadcast)
+    assert_same_rows(rows_of(shuffled), rows_of(broadcast))
+    assert rows_of(L.gold_sorted(L.gold(shuffled))) == rows_of(L.gold_sorted(L.gold(broadcast, presummarize=False)))
