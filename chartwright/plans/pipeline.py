@@ -20,6 +20,7 @@ from chartwright.operators.joins import join_small_side
 from chartwright.plans import layers as L
 from chartwright.plans import quality as Q
 from chartwright.schemas import BRONZE_CHARTS, BRONZE_TRACKS, SILVER, SILVER_REJECTS, column_names
+from chartwright.session import checkpoint_root
 from chartwright.sources import tables as T
 
 Clock = dt.datetime | str | None
@@ -164,15 +165,17 @@ def load_landed_rows(spark: SparkSession, raw_charts: DataFrame, prefix: str, at
              .withColumn("ingestion_date", F.coalesce("_first_load", "ingestion_date"))
              .drop("_first_load"))
     merged = kept.select(*LANDED_COLUMNS).unionByName(fresh.select(*LANDED_COLUMNS))
-    stage = T.table_name(prefix, "bronze", "charts_landed_stage")
-    T.create_table(spark, stage, _landed_schema())
-    T.overwrite_table(merged, stage)
-    T.replace_partitions(T.read_table(spark, stage), landed)
+    # The merge reads the landed table it is about to replace, so it is
+    # saved first: a reliable checkpoint in the session's shared checkpoint
+    # folder, which also cuts the lineage of everything below.
+    checkpoint_root(spark)
+    staged = merged.checkpoint(eager=True)
+    T.replace_partitions(staged, landed)
 
     # 2. Bronze charts, silver and gold for the touched snapshots only. The
     # list of touched dates has at most one row per calendar day; it is
     # broadcast after the usual size check.
-    touched_stored = T.read_table(spark, stage).select("snapshot_date").distinct()
+    touched_stored = staged.select("snapshot_date").distinct()
 
     def only_touched(df: DataFrame) -> DataFrame:
         return join_small_side(df, touched_stored, "snapshot_date", "left_semi")
