@@ -39,102 +39,127 @@ def silver_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataF
 
 
 def all_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every silver row with all 19 columns, repeats included: the base dataset of the dashboard."""
     return D.ds_all_rows(silver_rows(spark, data_dir))
 
 
 def top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 silver rows with the most streams: title, artist and streams rounded to two places."""
     return D.ds_top_tracks(silver_rows(spark, data_dir))
 
 
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 artist credits with the greatest rounded total streams, with their silver row counts."""
     return D.ds_top_artists(silver_rows(spark, data_dir))
 
 
 def explicit_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per raw explicit value (true, false, NULL), labelled after grouping."""
     return D.ds_explicit_split(silver_rows(spark, data_dir))
 
 
 def popularity_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per popularity band."""
     return D.ds_popularity_split(silver_rows(spark, data_dir))
 
 
 def market_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded mean streams and row count per market type."""
     return D.ds_market_comparison(silver_rows(spark, data_dir))
 
 
 def energy_danceability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded danceability, energy and streams of the 20 rows with the most (rounded) streams."""
     return D.ds_energy_danceability(silver_rows(spark, data_dir))
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One headline row: rows, greatest streams, rounded mean streams, distinct countries."""
     return D.ds_summary_stats(silver_rows(spark, data_dir))
 
 
 def market_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (market type, country) pairs, sorted by market type."""
     return D.ds_market_countries(silver_rows(spark, data_dir))
 
 
 def chart_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per (artist country, artist credit)."""
     return L.chart_appearances(silver_rows(spark, data_dir))
 
 
 def total_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline count of silver rows."""
     return D.kpi_total_tracks(silver_rows(spark, data_dir))
 
 
 def top_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline title of the most-streamed silver row; no row when no streams are known."""
     return D.kpi_top_track(silver_rows(spark, data_dir))
 
 
 def top_artist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline artist credit with the greatest rounded total streams."""
     return D.kpi_top_artist(silver_rows(spark, data_dir))
 
 
 def avg_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline mean of silver streams, unrounded."""
     return D.kpi_avg_streams(silver_rows(spark, data_dir))
 
 
 def top_tracks_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar-chart data: the top-20 rows summed by title, after the cut."""
     return D.chart_top_tracks(silver_rows(spark, data_dir))
 
 
 def top_artists_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar-chart data: total streams of the top-10 artist credits."""
     return D.chart_top_artists(silver_rows(spark, data_dir))
 
 
 def explicit_share_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pie-chart data: explicit rows against all others."""
     return D.chart_explicit_share(silver_rows(spark, data_dir))
 
 
 def energy_danceability_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scatter-chart data: rounded danceability and energy of the top-20 rows."""
     return D.chart_energy_danceability(silver_rows(spark, data_dir))
 
 
 def popularity_share_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pie-chart data: titled rows per popularity band, under an open duration filter."""
     return D.chart_popularity_share(silver_rows(spark, data_dir))
 
 
 def market_counts_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar-chart data: rows with known streams per market type."""
     return D.chart_market_counts(silver_rows(spark, data_dir))
 
 
 def tracks_by_year_chart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bar-chart data: distinct titles per release year."""
     return D.chart_tracks_by_year(silver_rows(spark, data_dir))
 
 
 def country_stream_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, total streams and distinct artist credits per artist country."""
     return D.country_stream_totals(silver_rows(spark, data_dir))
 
 
 def release_year_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and total streams per release year."""
     return D.release_year_streams(silver_rows(spark, data_dir))
 
 
 def danceability_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per danceability class."""
     return D.danceability_split(silver_rows(spark, data_dir))
 
 
 def energy_danceability_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and mean streams per cell of tenths of danceability and energy."""
     return D.energy_danceability_grid(silver_rows(spark, data_dir))
 
 
@@ -147,88 +172,109 @@ def silver_by_song_key(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
 
 
 def top_tracks_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every snapshot, its 20 rows with the most streams, numbered by position."""
     return S.top_tracks_per_snapshot(silver_rows(spark, data_dir))
 
 
 def top_artists_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every snapshot, its 10 artist credits with the greatest rounded total streams."""
     return S.top_artists_per_snapshot(silver_rows(spark, data_dir))
 
 
 def market_comparison_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded mean streams and row count per snapshot and market type."""
     return S.market_comparison_per_snapshot(silver_rows(spark, data_dir))
 
 
 def popularity_split_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per snapshot and popularity band."""
     return S.popularity_split_per_snapshot(silver_rows(spark, data_dir))
 
 
 def explicit_split_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows per snapshot, explicit against all others."""
     return S.explicit_split_per_snapshot(silver_rows(spark, data_dir))
 
 
 def summary_stats_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures per snapshot: rows, greatest and rounded mean streams, countries."""
     return S.summary_stats_per_snapshot(silver_rows(spark, data_dir))
 
 
 def approx_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline row with a sketch-based count of distinct countries."""
     return A.approx_summary_stats(silver_rows(spark, data_dir))
 
 
 def approx_titles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based distinct titles per release year."""
     return A.approx_titles_by_year(silver_rows(spark, data_dir))
 
 
 def streams_quantiles_by_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of streams per market type."""
     return A.streams_quantiles_by_market(silver_rows(spark, data_dir))
 
 
 def approx_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-10 artist credits by total (unrounded) streams."""
     return A.approx_top_artists(silver_rows(spark, data_dir))
 
 
 def _charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw chart rows, with the session's adaptive settings applied."""
     apply_runtime_conf(spark)
     return R.raw_charts(spark, data_dir)
 
 
 def track_chart_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per song: snapshots on chart, best position, first and last snapshot, total streams."""
     return H.track_chart_runs(_charts(spark, data_dir))
 
 
 def artist_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per artist credit: chart rows, snapshots present, best position, total streams."""
     return H.artist_chart_history(_charts(spark, data_dir))
 
 
 def rank_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each song's best position per snapshot against the snapshot before, and the change."""
     return H.rank_movement(_charts(spark, data_dir))
 
 
 def new_entries_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs charting for the first time in each snapshot."""
     return H.new_entries_per_snapshot(_charts(spark, data_dir))
 
 
 def landing_report_per_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: files, rows, first and last landing, largest delay in days."""
     return H.landing_report_per_snapshot(_charts(spark, data_dir))
 
 
 def duration_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every chart row labelled long or standard by its duration (ten-minute threshold)."""
     return H.duration_classes(_charts(spark, data_dir))
 
 
 def dedup_chart_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated and resent chart rows collapsed to one, with the earliest landing and the copies."""
     return Q.dedup_chart_rows(_charts(spark, data_dir))
 
 
 def chart_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot: missing keys and values, repeats, shared ranks, ranks without a track."""
     return Q.chart_quality_report(_charts(spark, data_dir), R.raw_tracks(spark, data_dir))
 
 
 def track_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of fault counts for the all-time rows."""
     apply_runtime_conf(spark)
     return Q.track_quality_report(R.raw_tracks(spark, data_dir))
 
 
 def duplicate_track_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time ranks claimed by more than one row; each multiplies the silver rows it joins."""
     apply_runtime_conf(spark)
     return Q.duplicate_track_ranks(R.raw_tracks(spark, data_dir))
 
@@ -320,6 +366,7 @@ def publish_dashboard_views(spark: SparkSession, data_dir: str, prefix: str = "c
 
 
 def _write_quarantine(spark: SparkSession, rejected: DataFrame, prefix: str, name: str) -> None:
+    """Replace a quarantine table with the rejected lines."""
     T.create_layers(spark, prefix)
     table = T.table_name(prefix, "bronze", name)
     T.create_table(spark, table, CSV_QUARANTINE)
