@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import io
 import os
 import re
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from chartwright.schemas import RAW_CHARTS, RAW_TRACKS
@@ -132,3 +135,38 @@ def test_landed_tables(spark, small_dir, odd_dir, which):
     table = pq.read_table(path).to_pylist()
     triples = [(r["file_name"], r["line_no"], r["line"]) for r in table]
     _check(spark.read.parquet(path), triples)
+
+
+text_cells = st.text(alphabet=st.sampled_from(list('ab ,"xyzÉñ學\'')), max_size=12)
+int_cells = st.one_of(st.none(), st.integers(min_value=-2**31, max_value=2**31 - 1))
+float_cells = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=32))
+chart_rows = st.tuples(int_cells, text_cells, text_cells, float_cells, text_cells, int_cells, int_cells,
+                       int_cells, text_cells, st.one_of(st.none(), st.booleans()), float_cells, float_cells,
+                       float_cells, float_cells, int_cells, text_cells)
+
+
+def _written(row):
+    """One CSV line as a standard writer produces it (made-up values)."""
+    out = io.StringIO()
+    cells = ["" if v is None else ("True" if v is True else "False" if v is False else repr(v) if
+                                   isinstance(v, float) else str(v)) for v in row]
+    csv.writer(out, lineterminator="").writerow(cells)
+    return out.getvalue()
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(chart_rows, min_size=1, max_size=30))
+def test_round_trip_through_a_csv_writer(spark, rows):
+    lines = [(i, "landing/csv/charts/snapshot=2024-01-01/h.csv", i + 2, _written(r)) for i, r in enumerate(rows)]
+    parsed, rejected = CL.parse_chart_lines(spark.createDataFrame(lines, LINES_SCHEMA))
+    assert rejected.count() == 0
+    got = {r.line_no: r for r in parsed.collect()}
+    for i, row in enumerate(rows):
+        back = got[i + 2]
+        for value, field in zip(row, RAW_CHARTS.fields):
+            want = None if value == "" else value
+            have = back[field.name]
+            if isinstance(want, float):
+                assert have == pytest.approx(want, rel=1e-6, abs=1e-30)
+            else:
+                assert have == want, (field.name, value, have, lines[i][3])
