@@ -157,11 +157,11 @@ def load_landed_rows(spark: SparkSession, raw_charts: DataFrame, prefix: str, at
     # receive rows at several times, and a landing falls wholly in one load.
     stored = join_small_side(T.read_table(spark, landed), touched, "snapshot_date", "left_semi")
     landings = incoming.select(*LANDING_KEY).distinct()
-    kept = stored.join(landings, LANDING_KEY, "left_anti")
-    already = stored.join(landings, LANDING_KEY, "left_semi")
+    kept = join_small_side(stored, landings, LANDING_KEY, "left_anti")
+    already = join_small_side(stored, landings, LANDING_KEY, "left_semi")
     # A landing seen before keeps its first load time, so a rerun rewrites identical rows.
     first_load = already.groupBy(*LANDING_KEY).agg(F.min("ingestion_date").alias("_first_load"))
-    fresh = (incoming.join(first_load, LANDING_KEY, "left")
+    fresh = (join_small_side(incoming, first_load, LANDING_KEY, "left")
              .withColumn("ingestion_date", F.coalesce("_first_load", "ingestion_date"))
              .drop("_first_load"))
     merged = kept.select(*LANDED_COLUMNS).unionByName(fresh.select(*LANDED_COLUMNS))
@@ -194,9 +194,10 @@ def incremental_refresh(spark: SparkSession, raw_tracks: DataFrame, raw_charts:
                         split_at: str, at: Clock = None, as_of: str | None = None) -> DataFrame:
     """Two loads split by landing time: rows landed before ``split_at``, then the rest.
 
-    ``split_at`` is a UTC instant written ``YYYY-MM-DD HH:MM:SS``. Tracks load once. The second load appends late and resent files and
-    rebuilds only the snapshots they carry; the final gold equals a full
-    rebuild over all rows.
+    ``split_at`` is a UTC instant written ``YYYY-MM-DD HH:MM:SS``. Tracks
+    load once. The second load appends late and resent files and rebuilds
+    only the snapshots they carry; the final gold equals a full rebuild over
+    all rows.
     """
     setup_environment(spark, prefix)
     ingest_tracks(spark, raw_tracks, prefix, at)

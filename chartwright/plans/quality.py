@@ -42,7 +42,10 @@ def dedup_chart_rows(charts: DataFrame) -> DataFrame:
     """One row per set of copies (equal data columns and snapshot), earliest landed copy kept.
 
     The earliest copy is the least (landed_at, file_name) pair; ``copies``
-    counts the rows in the set, so the copies add up to the input rows.
+    counts the rows in the set, so the copies add up to the input rows. A
+    minimum over a pair holding text has no fixed-width buffer, so Spark
+    aggregates by sorting; it still aggregates partially before the shuffle,
+    so a set of a million copies leaves each task as one row.
     """
     first = F.min(F.struct("landed_at", "file_name"))
     return (charts.groupBy(*CHART_ROW_IDENTITY)
