@@ -327,7 +327,8 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, prefix: str = "cw_ref
 INCREMENTAL_SPLIT = "2026-01-01 00:00:00"
 
 
-def incremental_snapshot_refresh(spark: SparkSession, data_dir: str, prefix: str = "cw_incremental") -> DataFrame:
+def incremental_snapshot_refresh(spark: SparkSession, data_dir: str,
+                                 prefix: str = "cw_incremental") -> DataFrame:
     """Rows landed before the split, then the later ones, rebuilding only touched snapshots."""
     apply_runtime_conf(spark)
     return P.incremental_refresh(spark, R.raw_tracks(spark, data_dir), R.raw_charts(spark, data_dir),

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from chartwright.plans import layers as L
 from chartwright.plans import pipeline as P
-from chartwright.schemas import BRONZE_CHARTS, CSV_QUARANTINE, GOLD, RAW_CHARTS, SILVER, column_names
+from chartwright.schemas import BRONZE_CHARTS, CSV_QUARANTINE, GOLD, SILVER
 from chartwright.session import checkpoint_root, warehouse_dir
 from chartwright.sources import csv_lines as CL
 from chartwright.sources import tables as T
@@ -109,11 +109,6 @@ def append_to_table(rows: DataFrame, table: str, checkpoint: str, partition_by:
     return _trigger(writer, available_now, interval).toTable(table)
 
 
-def _create_stream_table(spark: SparkSession, table: str, schema: StructType, partition_by=()) -> None:
-    """Create the sink table up front, with its declared columns and layout."""
-    T.create_table(spark, table, schema, partition_by)
-
-
 def start_chart_ingest(spark: SparkSession, source: str, prefix: str, available_now: bool = True,
                        max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Conform landed chart rows and append them to bronze charts, laid out by snapshot.
@@ -122,7 +117,7 @@ def start_chart_ingest(spark: SparkSession, source: str, prefix: str, available_
     """
     T.create_layers(spark, prefix)
     table = P.charts_table(prefix)
-    _create_stream_table(spark, table, BRONZE_CHARTS, ("snapshot_date",))
+    T.create_table(spark, table, BRONZE_CHARTS, ("snapshot_date",))
     rows = L.bronze_charts(read_landed(spark, source, max_files_per_trigger=max_files_per_trigger))
     return append_to_table(rows, table, checkpoint_dir(spark, prefix, "bronze_charts", table),
                            ("snapshot_date",), available_now)
@@ -136,21 +131,23 @@ def _silver_stream(spark: SparkSession, source: str, prefix: str, as_of: str | N
 
 
 def start_silver(spark: SparkSession, source: str, prefix: str, as_of: str | None = None,
-                 available_now: bool = True, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
+                 available_now: bool = True,
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Join each arriving chart row to the stored track table and append its silver rows.
 
-    Tracks are read as a table when the query starts; the join is a
-    stream-static join, so no state is kept for it.
+    The bronze track table of ``prefix`` must exist. It is read as a table;
+    the join is a stream-static join, so no state is kept for it.
     """
     table = P.silver_table(prefix)
-    _create_stream_table(spark, table, SILVER, ("snapshot_date",))
+    T.create_table(spark, table, SILVER, ("snapshot_date",))
     rows = _silver_stream(spark, source, prefix, as_of, max_files_per_trigger)
     return append_to_table(rows, table, checkpoint_dir(spark, prefix, "silver", table), ("snapshot_date",),
                            available_now)
 
 
 def start_gold(spark: SparkSession, source: str, prefix: str, as_of: str | None = None,
-               available_now: bool = True, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
+               available_now: bool = True,
+               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
     """Keep the gold summary current: each batch rewrites the snapshots it touched."""
     table = P.gold_table(prefix)
     T.create_table(spark, table, GOLD, ("snapshot_date",))
@@ -166,7 +163,8 @@ def start_gold(spark: SparkSession, source: str, prefix: str, as_of: str | None
 
 
 def start_csv_lines(spark: SparkSession, source: str, prefix: str, available_now: bool = True,
-                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> tuple[StreamingQuery, StreamingQuery]:
+                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+                    ) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse landed chart CSV lines into typed rows and a quarantine, as two exactly-once streams."""
     T.create_layers(spark, prefix)
     rows_table = T.table_name(prefix, "bronze", "charts_csv_rows")
@@ -191,7 +189,3 @@ def run(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-
-
-CHART_STREAM_COLUMNS = column_names(BRONZE_CHARTS)
-RAW_CHART_COLUMNS = column_names(RAW_CHARTS)
