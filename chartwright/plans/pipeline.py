@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from chartwright.functions import classify as C
-from chartwright.operators.joins import join_small_side
+from chartwright.operators.joins import fits_broadcast, join_small_side
 from chartwright.plans import layers as L
 from chartwright.plans import quality as Q
 from chartwright.schemas import BRONZE_CHARTS, BRONZE_TRACKS, SILVER, SILVER_REJECTS, column_names
@@ -176,9 +176,10 @@ def load_landed_rows(spark: SparkSession, raw_charts: DataFrame, prefix: str, at
     # list of touched dates has at most one row per calendar day; it is
     # broadcast after the usual size check.
     touched_stored = staged.select("snapshot_date").distinct()
+    touched_side = F.broadcast(touched_stored) if fits_broadcast(touched_stored) else touched_stored.hint("merge")
 
     def only_touched(df: DataFrame) -> DataFrame:
-        return join_small_side(df, touched_stored, "snapshot_date", "left_semi")
+        return df.join(touched_side, "snapshot_date", "left_semi")
 
     bronze = only_touched(T.read_table(spark, landed))
     T.replace_partitions(bronze.select(*column_names(BRONZE_CHARTS)), charts_table(prefix))
