@@ -169,3 +169,63 @@ def file_report(lines: DataFrame) -> DataFrame:
         n(F.col("_null_key")).alias("null_key_rows"),
     ).select("file_name", file_kind(F.col("file_name")).alias("kind"), "lines", "data_rows",
              "quarantined", "empty_lines", "null_key_rows")
+
+
+# DuckDB statements stating what the parser returns, over the landed_csv_lines table.
+
+def _duck_cell(index: int, dtype) -> str:
+    raw = f"cells[{index}]"
+    value = (f"CASE WHEN starts_with({raw}, '\"') THEN "
+             f"replace(regexp_extract({raw}, '^\"([^\"]*(?:\"\"[^\"]*)*)\"?(.*)$', 1), '\"\"', '\"') || "
+             f"regexp_extract({raw}, '^\"([^\"]*(?:\"\"[^\"]*)*)\"?(.*)$', 2) ELSE {raw} END")
+    if isinstance(dtype, IntegerType):
+        return f"CASE WHEN regexp_full_match({value}, '[+-]?[0-9]+') THEN TRY_CAST({value} AS INTEGER) END"
+    if isinstance(dtype, DoubleType):
+        trimmed = f"regexp_replace({value}, '^[ \\t]+|[ \\t]+$', '', 'g')"
+        return (f"CASE WHEN regexp_full_match({trimmed}, "
+                f"'[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?|NaN') "
+                f"THEN TRY_CAST({trimmed} AS DOUBLE) END")
+    if isinstance(dtype, BooleanType):
+        return f"CASE lower({value}) WHEN 'true' THEN TRUE WHEN 'false' THEN FALSE END"
+    return f"NULLIF({value}, '')"
+
+
+def _duck_classified(prefix: str, width: int) -> str:
+    return f"""
+    SELECT file_name, line_no, line, text,
+           regexp_extract_all(',' || text, ',("[^"]*(?:""[^"]*)*(?:"|$)[^,]*|[^,]*)', 1) AS cells,
+           CASE WHEN line_no = 1 THEN 'header' WHEN text = '' THEN 'empty'
+                WHEN len(regexp_extract_all(',' || text, ',("[^"]*(?:""[^"]*)*(?:"|$)[^,]*|[^,]*)', 1)) > {width}
+                THEN 'quarantined' ELSE 'data' END AS outcome
+    FROM (SELECT *, regexp_replace(line, '\\r$', '') AS text FROM landed_csv_lines
+          WHERE starts_with(file_name, '{prefix}'))"""
+
+
+def _duck_rows(prefix: str, schema: StructType, extra: str = "") -> str:
+    cols = ", ".join(f"{_duck_cell(i + 1, f.dataType)} AS {f.name}" for i, f in enumerate(schema.fields))
+    return (f"SELECT {cols}{extra}, file_name, line_no FROM ({_duck_classified(prefix, len(schema.fields))}) "
+            f"WHERE outcome = 'data'")
+
+
+PARSED_CHART_LINES_SQL = _duck_rows(
+    CHART_FILES, RAW_CHARTS,
+    ", TRY_CAST(regexp_extract(file_name, 'snapshot=([0-9]{4}-[0-9]{2}-[0-9]{2})', 1) AS DATE) AS snapshot_date")
+PARSED_ALLTIME_LINES_SQL = _duck_rows(ALLTIME_FILES, RAW_TRACKS)
+
+CSV_FILE_REPORT_SQL = f"""
+WITH c AS ({_duck_classified(CHART_FILES, len(RAW_CHARTS.fields))}),
+a AS ({_duck_classified(ALLTIME_FILES, len(RAW_TRACKS.fields))}),
+k AS (SELECT file_name, outcome, text, {_duck_cell(1, IntegerType())} AS rank FROM c
+      UNION ALL SELECT file_name, outcome, text, {_duck_cell(1, IntegerType())} AS rank FROM a),
+o AS (SELECT file_name, 'unparsed' AS outcome, regexp_replace(line, '\\r$', '') AS text, NULL AS rank
+      FROM landed_csv_lines
+      WHERE NOT starts_with(file_name, '{CHART_FILES}') AND NOT starts_with(file_name, '{ALLTIME_FILES}'))
+SELECT file_name,
+       CASE WHEN starts_with(file_name, '{CHART_FILES}') THEN 'charts'
+            WHEN starts_with(file_name, '{ALLTIME_FILES}') THEN 'alltime' END AS kind,
+       COUNT(*) AS lines, COUNT(*) FILTER (WHERE outcome = 'data') AS data_rows,
+       COUNT(*) FILTER (WHERE outcome = 'quarantined') AS quarantined,
+       COUNT(*) FILTER (WHERE text = '') AS empty_lines,
+       COUNT(*) FILTER (WHERE outcome = 'data' AND rank IS NULL) AS null_key_rows
+FROM (SELECT * FROM k UNION ALL SELECT * FROM o) GROUP BY file_name
+"""

@@ -170,3 +170,15 @@ def test_round_trip_through_a_csv_writer(spark, rows):
                 assert have == pytest.approx(want, rel=1e-6, abs=1e-30)
             else:
                 assert have == want, (field.name, value, have, lines[i][3])
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_parser_matches_its_sql(spark, small_dir, odd_dir, which):
+    from tests.compare import assert_matches_sql
+    from tests.conftest import duck
+    folder = small_dir if which == "small" else odd_dir
+    lines = spark.read.parquet(os.path.join(folder, "landed_csv_lines.parquet"))
+    con = duck(folder)
+    assert_matches_sql(CL.parse_chart_lines(lines)[0], con, CL.PARSED_CHART_LINES_SQL)
+    assert_matches_sql(CL.parse_alltime_lines(lines)[0], con, CL.PARSED_ALLTIME_LINES_SQL)
+    assert_matches_sql(CL.file_report(lines), con, CL.CSV_FILE_REPORT_SQL)
