@@ -157,3 +157,10 @@ SELECT snapshot_date, COUNT(DISTINCT file_name) AS files, COUNT(*) AS chart_rows
            AS max_delay_days
 FROM chart_positions GROUP BY snapshot_date
 """
+
+DURATION_CLASSES_SQL = f"""
+SELECT snapshot_date, wrapped_2025_rank, song_title, artist, duration_seconds,
+       CASE WHEN duration_seconds IS NULL THEN NULL
+            WHEN duration_seconds > {LONG_TRACK_SECONDS} THEN 'Long Track' ELSE 'Standard Track' END AS duration_class
+FROM chart_positions
+"""

@@ -30,6 +30,7 @@ CASES = [
     (jobs.track_quality_report, Q.TRACK_QUALITY_REPORT_SQL),
     (jobs.duplicate_track_ranks, Q.DUPLICATE_TRACK_RANKS_SQL),
     (jobs.silver_rejects, Q.SILVER_REJECTS_SQL),
+    (jobs.duration_class, H.DURATION_CLASSES_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
