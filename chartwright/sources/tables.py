@@ -14,6 +14,7 @@ reruns idempotent.
 from __future__ import annotations
 
 import re
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -173,6 +174,12 @@ def _aligned(df: DataFrame, table: str) -> DataFrame:
     return aligned.hint("rebalance", *parts) if parts else aligned
 
 
+# Writes that set the session's overwrite mode run one at a time, so that
+# concurrent writes (a streaming batch beside a batch job) never see each
+# other's mode.
+_WRITE_LOCK = threading.RLock()
+
+
 @contextmanager
 def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
     """Set the partition overwrite mode for one write, restoring the session's value after.
@@ -180,12 +187,13 @@ def _overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
     ``insertInto`` takes the mode from the session, not from writer options.
     """
     key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    with _WRITE_LOCK:
+        before = spark.conf.get(key)
+        spark.conf.set(key, mode)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, before)
 
 
 def overwrite_table(df: DataFrame, table: str, partition_by: Sequence[str] = (),
