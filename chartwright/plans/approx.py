@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions import classify as C
+from chartwright.functions import exact as X
 from chartwright.operators.topk import top_groups
 from chartwright.plans import dashboard as D
 from chartwright.plans.layers import over_silver_sql
@@ -51,12 +52,12 @@ def approx_top_artists(silver: DataFrame, k: int = D.TOP_ARTISTS) -> DataFrame:
     sends one running sum per artist per task, so the exact totals already
     meet any stated error bound and no heavy-hitter sketch is needed.
     """
-    return top_groups(silver, ["artist_name"], [F.sum("streams").alias("total_streams")],
+    return top_groups(silver, ["artist_name"], [X.exact_sum("streams").alias("total_streams")],
                       [F.col("total_streams").desc_nulls_last(), F.col("artist_name").asc_nulls_first()], k)
 
 
 # DuckDB statement for the exact top artists, which the approximate query also returns.
-APPROX_TOP_ARTISTS_SQL = over_silver_sql("""
-SELECT artist_name, SUM(streams) AS total_streams FROM silver GROUP BY artist_name
+APPROX_TOP_ARTISTS_SQL = over_silver_sql(f"""
+SELECT artist_name, {X.sum_sql("streams")} AS total_streams FROM silver GROUP BY artist_name
 ORDER BY total_streams DESC NULLS LAST, artist_name ASC NULLS FIRST LIMIT 10
 """)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions import classify as C
+from chartwright.functions import exact as X
 from chartwright.operators.topk import top_k
 from chartwright.plans.layers import over_silver_sql
 
@@ -38,7 +39,7 @@ def artist_totals(silver: DataFrame) -> DataFrame:
     """Rows and rounded total streams per artist credit, written exactly."""
     return silver.groupBy("artist_name").agg(
         F.count(F.lit(1)).alias("apariciones"),
-        C.round_measure(F.sum("streams")).alias("total_streams"))
+        X.exact_sum("streams", 2).alias("total_streams"))
 
 
 def ds_top_artists(silver: DataFrame, k: int = TOP_ARTISTS) -> DataFrame:
@@ -113,7 +114,7 @@ def kpi_top_artist(silver: DataFrame) -> DataFrame:
 
 
 def kpi_avg_streams(silver: DataFrame) -> DataFrame:
-    return silver.agg(F.avg("streams").alias("avg_streams"))
+    return silver.agg(X.exact_mean("streams").alias("avg_streams"))
 
 
 def summarize(df: DataFrame, dims: list[str], measures: list, filters: list | None = None,
@@ -133,12 +134,12 @@ def summarize(df: DataFrame, dims: list[str], measures: list, filters: list | No
 def chart_top_tracks(silver: DataFrame) -> DataFrame:
     """The top-20 rows summed by title; equal titles merge after the cut."""
     return summarize(ds_top_tracks(silver), ["track_name"],
-                     [F.sum("streams_billions").alias("streams_billions")])
+                     [X.exact_sum("streams_billions").alias("streams_billions")])
 
 
 def chart_top_artists(silver: DataFrame) -> DataFrame:
     return summarize(ds_top_artists(silver), ["artist_name"],
-                     [F.sum("total_streams").alias("total_streams")])
+                     [X.exact_sum("total_streams").alias("total_streams")])
 
 
 def chart_explicit_share(silver: DataFrame) -> DataFrame:
@@ -172,13 +173,13 @@ def chart_tracks_by_year(silver: DataFrame) -> DataFrame:
 def country_stream_totals(silver: DataFrame) -> DataFrame:
     return silver.groupBy("country").agg(
         F.count(F.lit(1)).alias("tracks"),
-        F.sum("streams").alias("total_streams"),
+        X.exact_sum("streams").alias("total_streams"),
         F.count_distinct("artist_name").alias("artists"))
 
 
 def release_year_streams(silver: DataFrame) -> DataFrame:
     return silver.groupBy("release_date").agg(
-        F.count(F.lit(1)).alias("tracks"), F.sum("streams").alias("total_streams"))
+        F.count(F.lit(1)).alias("tracks"), X.exact_sum("streams").alias("total_streams"))
 
 
 def danceability_split(silver: DataFrame) -> DataFrame:
@@ -195,7 +196,7 @@ def energy_danceability_grid(silver: DataFrame) -> DataFrame:
     """Counts and mean streams per cell of tenths of danceability and energy."""
     return (silver.where(F.col("danceability").isNotNull() & F.col("energy").isNotNull())
             .groupBy(tenth_bin("danceability").alias("dance_bin"), tenth_bin("energy").alias("energy_bin"))
-            .agg(F.count(F.lit(1)).alias("tracks"), F.avg("streams").alias("avg_streams")))
+            .agg(F.count(F.lit(1)).alias("tracks"), X.exact_mean("streams").alias("avg_streams")))
 
 
 # DuckDB statements that state what each query returns, used as tests of it.
@@ -207,8 +208,8 @@ SELECT track_name, artist_name, ROUND(streams, 2) AS streams_billions FROM silve
 ORDER BY streams DESC NULLS LAST, track_name ASC NULLS FIRST, artist_name ASC NULLS FIRST LIMIT 20
 """)
 
-_ARTIST_TOTALS = """
-SELECT artist_name, COUNT(*) AS apariciones, ROUND(SUM(streams), 2) AS total_streams
+_ARTIST_TOTALS = f"""
+SELECT artist_name, COUNT(*) AS apariciones, {X.sum_sql("streams", 2)} AS total_streams
 FROM silver GROUP BY artist_name
 ORDER BY total_streams DESC NULLS LAST, artist_name ASC NULLS FIRST
 """
@@ -260,17 +261,17 @@ ORDER BY streams DESC, track_name ASC NULLS FIRST LIMIT 1
 
 TOP_ARTIST_SQL = over_silver_sql(f"SELECT artist_name FROM ({_ARTIST_TOTALS} LIMIT 1)")
 
-AVG_STREAMS_SQL = over_silver_sql("SELECT AVG(streams) AS avg_streams FROM silver")
+AVG_STREAMS_SQL = over_silver_sql(f"SELECT {X.mean_sql('streams')} AS avg_streams FROM silver")
 
-CHART_TOP_TRACKS_SQL = over_silver_sql("""
-SELECT track_name, SUM(streams_billions) AS streams_billions FROM (
+CHART_TOP_TRACKS_SQL = over_silver_sql(f"""
+SELECT track_name, {X.sum_sql("streams_billions")} AS streams_billions FROM (
     SELECT track_name, artist_name, ROUND(streams, 2) AS streams_billions FROM silver
     ORDER BY streams DESC NULLS LAST, track_name ASC NULLS FIRST, artist_name ASC NULLS FIRST LIMIT 20)
 GROUP BY track_name
 """)
 
 CHART_TOP_ARTISTS_SQL = over_silver_sql(f"""
-SELECT artist_name, SUM(total_streams) AS total_streams FROM ({_ARTIST_TOTALS} LIMIT 10)
+SELECT artist_name, {X.sum_sql("total_streams")} AS total_streams FROM ({_ARTIST_TOTALS} LIMIT 10)
 GROUP BY artist_name
 """)
 
@@ -294,23 +295,23 @@ CHART_TRACKS_BY_YEAR_SQL = over_silver_sql("""
 SELECT release_date, COUNT(DISTINCT track_name) AS total_tracks FROM silver GROUP BY release_date
 """)
 
-COUNTRY_STREAM_TOTALS_SQL = over_silver_sql("""
-SELECT country, COUNT(*) AS tracks, SUM(streams) AS total_streams, COUNT(DISTINCT artist_name) AS artists
+COUNTRY_STREAM_TOTALS_SQL = over_silver_sql(f"""
+SELECT country, COUNT(*) AS tracks, {X.sum_sql("streams")} AS total_streams, COUNT(DISTINCT artist_name) AS artists
 FROM silver GROUP BY country
 """)
 
-RELEASE_YEAR_STREAMS_SQL = over_silver_sql("""
-SELECT release_date, COUNT(*) AS tracks, SUM(streams) AS total_streams FROM silver GROUP BY release_date
+RELEASE_YEAR_STREAMS_SQL = over_silver_sql(f"""
+SELECT release_date, COUNT(*) AS tracks, {X.sum_sql("streams")} AS total_streams FROM silver GROUP BY release_date
 """)
 
 DANCEABILITY_SPLIT_SQL = over_silver_sql("""
 SELECT track_duration_type, COUNT(*) AS tracks FROM silver GROUP BY track_duration_type
 """)
 
-ENERGY_DANCEABILITY_GRID_SQL = over_silver_sql("""
+ENERGY_DANCEABILITY_GRID_SQL = over_silver_sql(f"""
 SELECT CAST(LEAST(FLOOR(ROUND(danceability * 100) / 10), 9) / 10.0 AS DOUBLE) AS dance_bin,
        CAST(LEAST(FLOOR(ROUND(energy * 100) / 10), 9) / 10.0 AS DOUBLE) AS energy_bin,
-       COUNT(*) AS tracks, AVG(streams) AS avg_streams
+       COUNT(*) AS tracks, {X.mean_sql("streams")} AS avg_streams
 FROM silver WHERE danceability IS NOT NULL AND energy IS NOT NULL
 GROUP BY 1, 2
 """)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartwright.functions import classify as C
+from chartwright.functions import exact as X
 from chartwright.operators.joins import join_small_side
 
 SONG = ["song_title", "artist"]
@@ -20,6 +21,17 @@ SONG = ["song_title", "artist"]
 LONG_TRACK_SECONDS = 600
 
 
+def _stream_parts() -> list:
+    """Partial stream sums for the first grouping step: exact decimal part and special part."""
+    return [X.finite_part("streams_2025_billions").alias("_finite"),
+            X.special_part("streams_2025_billions").alias("_special")]
+
+
+def _streams_total():
+    """The exact stream total from partial sums of the first step."""
+    return X.combine(F.sum("_finite"), F.sum("_special"))
+
+
 def ranked_rows(charts: DataFrame) -> DataFrame:
     return charts.where(F.col("wrapped_2025_rank").isNotNull())
 
@@ -27,13 +39,13 @@ def ranked_rows(charts: DataFrame) -> DataFrame:
 def track_chart_runs(charts: DataFrame) -> DataFrame:
     """Per song: snapshots on chart, best position, first and last snapshot, total streams."""
     per_snapshot = ranked_rows(charts).groupBy(*SONG, "snapshot_date").agg(
-        F.min("wrapped_2025_rank").alias("best"), F.sum("streams_2025_billions").alias("streams"))
+        F.min("wrapped_2025_rank").alias("best"), *_stream_parts())
     return per_snapshot.groupBy(*SONG).agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.min("best").alias("best_rank"),
         F.min("snapshot_date").alias("first_snapshot"),
         F.max("snapshot_date").alias("last_snapshot"),
-        F.sum("streams").alias("total_streams"))
+        _streams_total().alias("total_streams"))
 
 
 def artist_chart_history(charts: DataFrame) -> DataFrame:
@@ -41,12 +53,12 @@ def artist_chart_history(charts: DataFrame) -> DataFrame:
     per_snapshot = ranked_rows(charts).groupBy("artist", "snapshot_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("wrapped_2025_rank").alias("best"),
-        F.sum("streams_2025_billions").alias("streams"))
+        *_stream_parts())
     return per_snapshot.groupBy("artist").agg(
         F.sum("rows").alias("chart_rows"),
         F.count(F.lit(1)).alias("snapshots"),
         F.min("best").alias("best_rank"),
-        F.sum("streams").alias("total_streams"))
+        _streams_total().alias("total_streams"))
 
 
 def snapshot_sequence(charts: DataFrame) -> DataFrame:
@@ -114,13 +126,13 @@ _RANKED = "SELECT * FROM chart_positions WHERE wrapped_2025_rank IS NOT NULL"
 TRACK_CHART_RUNS_SQL = f"""
 SELECT song_title, artist, COUNT(DISTINCT snapshot_date) AS snapshots, MIN(wrapped_2025_rank) AS best_rank,
        MIN(snapshot_date) AS first_snapshot, MAX(snapshot_date) AS last_snapshot,
-       SUM(streams_2025_billions) AS total_streams
+       {X.sum_sql("streams_2025_billions")} AS total_streams
 FROM ({_RANKED}) GROUP BY song_title, artist
 """
 
 ARTIST_CHART_HISTORY_SQL = f"""
 SELECT artist, COUNT(*) AS chart_rows, COUNT(DISTINCT snapshot_date) AS snapshots,
-       MIN(wrapped_2025_rank) AS best_rank, SUM(streams_2025_billions) AS total_streams
+       MIN(wrapped_2025_rank) AS best_rank, {X.sum_sql("streams_2025_billions")} AS total_streams
 FROM ({_RANKED}) GROUP BY artist
 """
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.functions import classify as C
+from chartwright.functions import exact as X
 from chartwright.operators.topk import top_k_per_group
 from chartwright.plans import dashboard as D
 from chartwright.plans.layers import over_silver_sql
@@ -32,7 +33,7 @@ def top_tracks_per_snapshot(silver: DataFrame, k: int = D.TOP_TRACKS) -> DataFra
 def top_artists_per_snapshot(silver: DataFrame, k: int = D.TOP_ARTISTS) -> DataFrame:
     totals = silver.groupBy("snapshot_date", "artist_name").agg(
         F.count(F.lit(1)).alias("apariciones"),
-        C.round_measure(F.sum("streams")).alias("total_streams"))
+        X.exact_sum("streams", 2).alias("total_streams"))
     ranked = top_k_per_group(
         totals, ["snapshot_date"],
         [F.col("total_streams").desc_nulls_last(), F.col("artist_name").asc_nulls_first()], k, "_pos")
@@ -68,11 +69,11 @@ SELECT snapshot_date, CAST(position AS INTEGER) AS position, track_name, artist_
 WHERE position <= 20
 """)
 
-TOP_ARTISTS_PER_SNAPSHOT_SQL = over_silver_sql("""
+TOP_ARTISTS_PER_SNAPSHOT_SQL = over_silver_sql(f"""
 SELECT snapshot_date, artist_name, apariciones, total_streams FROM (
     SELECT *, ROW_NUMBER() OVER (PARTITION BY snapshot_date ORDER BY total_streams DESC NULLS LAST,
                                  artist_name ASC NULLS FIRST) AS pos
-    FROM (SELECT snapshot_date, artist_name, COUNT(*) AS apariciones, ROUND(SUM(streams), 2) AS total_streams
+    FROM (SELECT snapshot_date, artist_name, COUNT(*) AS apariciones, {X.sum_sql("streams", 2)} AS total_streams
           FROM silver GROUP BY snapshot_date, artist_name))
 WHERE pos <= 10
 """)

@@ -77,3 +77,29 @@ def test_clock_helpers(spark):
     ts = spark.createDataFrame([("2026-01-01 23:30:00",)], "t string").select(
         C.utc_date(F.lit("2026-01-01T23:30:00+00:00").cast("timestamp")).alias("day")).first().day
     assert ts == dt.date(2026, 1, 1)
+
+
+def test_exact_sums_do_not_depend_on_partitioning(spark):
+    from decimal import Decimal
+
+    from chartwright.functions import exact as X
+    values = [0.1, 0.2, 0.3, 1.17, 2.05, 0.01] * 50 + [None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    want = float(sum(Decimal(repr(v)) for v in values if v is not None))
+    for parts in (1, 3, 7):
+        row = df.repartition(parts).agg(X.exact_sum("v").alias("s"), X.exact_mean("v").alias("m"),
+                                        X.exact_sum("v", 1).alias("r")).first()
+        assert row.s == want
+        assert row.m == want / 300
+        assert row.r == round(want, 1)
+
+
+def test_exact_sums_keep_ieee_specials(spark):
+    from chartwright.functions import exact as X
+    rows = [("nan", 1.0), ("nan", float("nan")), ("inf", 2.0), ("inf", float("inf")), ("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.s, r.m) for r in df.groupBy("g").agg(X.exact_sum("v").alias("s"),
+                                                         X.exact_mean("v").alias("m")).collect()}
+    assert math.isnan(got["nan"][0]) and math.isnan(got["nan"][1])
+    assert got["inf"] == (float("inf"), float("inf"))
+    assert got["none"] == (None, None)
