@@ -28,6 +28,9 @@ from chartwright.streaming import ingest as ST
 
 # Fixed evaluation date of the reports, so that day counts are reproducible.
 AS_OF = "2026-01-10"
+# Load time of the packaged reproducible runs (a UTC instant): the full
+# refresh and the single-snapshot reload give identical tables when rerun.
+LOAD_TIME = "2026-01-10T00:00:00Z"
 
 
 def silver_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -320,7 +323,7 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, prefix: str = "cw_ref
     """The whole refresh from raw rows to the stored gold summary."""
     apply_runtime_conf(spark)
     return P.refresh_all_layers(spark, R.raw_tracks(spark, data_dir), R.raw_charts(spark, data_dir),
-                                prefix, as_of=AS_OF)
+                                prefix, at=LOAD_TIME, as_of=AS_OF)
 
 
 # Landing time that splits the two loads of the incremental refresh (UTC).
@@ -350,7 +353,7 @@ def ingest_snapshot_partition(spark: SparkSession, data_dir: str, prefix: str =
     raw = R.raw_charts(spark, data_dir)
     if spark.table(P.charts_table(prefix)).limit(1).count() == 0:
         P.ingest_charts(spark, raw, prefix)
-    return P.ingest_snapshot(spark, raw, prefix, PARTITION_SNAPSHOT)
+    return P.ingest_snapshot(spark, raw, prefix, PARTITION_SNAPSHOT, at=LOAD_TIME)
 
 
 def silver_rejected_rows(spark: SparkSession, data_dir: str, prefix: str = "cw_layers") -> DataFrame:
