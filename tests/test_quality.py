@@ -92,3 +92,27 @@ def test_gold_reduces_rows_by_hash_before_text_maxima(spark, small_dir):
     plan = L.gold(jobs.silver_rows(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     first_agg = plan.rfind("HashAggregate(keys=[snapshot_date")
     assert first_agg != -1 and "country" in plan[first_agg:first_agg + 200]
+
+
+def test_rank_movement_new_entries_and_landing(spark):
+    from chartwright.plans import history as H
+    D3 = dt.date(2024, 3, 1)
+    # Made-up chart rows over three snapshots; song B skips February.
+    rows = [chart(3, "A", 1.0, D1, "f1", T1), chart(5, "B", 1.0, D1, "f1", T1),
+            chart(1, "A", 1.0, D2, "f2", dt.datetime(2024, 2, 2, 23)),
+            chart(2, "A", 1.0, D3, "f3", dt.datetime(2024, 4, 10, 1)), chart(4, "B", 1.0, D3, "f3", T1),
+            chart(None, "C", 1.0, D3, "f3", T1), chart(7, "N", 1.0, D3, "late", dt.datetime(2024, 5, 1))]
+    charts = spark.createDataFrame(rows, CHART_SCHEMA)
+    moves = {(r.snapshot_date, r.song_title): (r.best_rank, r.prev_best_rank, r.movement)
+             for r in H.rank_movement(charts).collect()}
+    assert moves[(D1, "A")] == (3, None, None)
+    assert moves[(D2, "A")] == (1, 3, 2)
+    assert moves[(D3, "A")] == (2, 1, -1)
+    assert moves[(D3, "B")] == (4, None, None)
+    assert (D3, "C") not in moves
+    entries = {r.snapshot_date: r.new_entries for r in H.new_entries_per_snapshot(charts).collect()}
+    assert entries == {D1: 2, D2: 0, D3: 1}
+    landing = {r.snapshot_date: (r.files, r.chart_rows, r.max_delay_days)
+               for r in H.landing_report_per_snapshot(charts).collect()}
+    assert landing[D2] == (1, 1, 1)
+    assert landing[D3] == (2, 4, 61)
