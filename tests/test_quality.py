@@ -116,3 +116,14 @@ def test_rank_movement_new_entries_and_landing(spark):
                for r in H.landing_report_per_snapshot(charts).collect()}
     assert landing[D2] == (1, 1, 1)
     assert landing[D3] == (2, 4, 61)
+
+
+def test_song_key_join_matches_exactly(spark):
+    # Made-up rows: same title and artist, a case variant, a NULL title.
+    charts = spark.createDataFrame([chart(1, "A", 1.0, D2, "f", T1), chart(2, "a", 1.0, D2, "f", T1),
+                                    chart(3, None, 1.0, D2, "f", T1)], CHART_SCHEMA)
+    tracks = spark.createDataFrame([track(10, "A"), track(11, "A"), track(12, None)], TRACK_SCHEMA)
+    silver = L.silver(L.bronze_charts(charts, extra=("song_title", "artist")), L.bronze_tracks(tracks),
+                      on=L.SONG_KEY, as_of="2026-01-10")
+    got = sorted((r.rank, r.track_id, r.track_name) for r in silver.collect())
+    assert got == [(1, "10", "A"), (1, "11", "A")]
