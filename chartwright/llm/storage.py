@@ -1,0 +1,25 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chartwright.session import checkpoint_root
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A path of its own under the shared checkpoint folder, not created yet."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a frame to the shared folder and read it back.
+
+    Later steps then start from files that survive a lost executor, and the
+    work behind them is done once.
+    """
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
