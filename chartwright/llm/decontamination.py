@@ -26,7 +26,7 @@ EDIT_RATE = 0.05          # edits allowed per character of a passage
 MIN_LENGTH = 40
 MAX_CHARACTERS = 20_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_FILTER_BITS = 22
+_FILTER_BITS = 20
 
 
 def characters(text: str) -> np.ndarray:
@@ -35,18 +35,17 @@ def characters(text: str) -> np.ndarray:
     if len(lower) != len(text):
         lower = "".join(y if len(y := x.lower()) == 1 else x for x in text)
     codes = np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-    return np.where((codes <= 32) | (codes == 0xA0), np.uint32(32), codes)
+    return np.where(codes == 0xA0, np.uint32(32), np.maximum(codes, np.uint32(32)))
 
 
 def grams(codes: np.ndarray) -> np.ndarray:
     """A hash of each run of :data:`Q` characters."""
-    n = len(codes) - Q + 1
-    if n <= 0:
+    if len(codes) < Q:
         return np.zeros(0, dtype=np.uint64)
-    mixed = np.zeros(n, dtype=np.uint64)
-    for i in range(Q):
-        mixed = mixed * _BASE + codes[i:i + n]
-    return mixed ^ (mixed >> np.uint64(31))
+    two = codes[:-1] * _BASE + codes[1:]
+    four = two[:-2] * _BASE + two[2:]
+    eight = four[:-4] * _BASE + four[4:]
+    return eight[:-4] * _BASE + four[8:]
 
 
 @dataclass
