@@ -89,11 +89,12 @@ def bands(passages: Passages, codes: np.ndarray) -> Iterator[tuple[int, int]]:
     width = passages.edits[item] + 1
     # Bands two widths wide start at every width, so one of them holds any k + 1 neighbouring diagonals.
     strip = diagonal // width
-    found, count = np.unique(np.stack([item, strip]), axis=1, return_counts=True)
-    shared = {(int(i), int(s)): int(c) for i, s, c in zip(*found, count)}
-    for i, s in sorted({(i, s - d) for i, s in shared for d in (0, 1)}):
-        if shared.get((i, s), 0) + shared.get((i, s + 1), 0) >= passages.least[i]:
-            yield i, s * int(passages.edits[i] + 1)
+    found, count = np.unique((item << 40) + strip + (1 << 39), return_counts=True)
+    after = np.minimum(np.searchsorted(found, found + 1), len(found) - 1)
+    shared = count + np.where(found[after] == found + 1, count[after], 0)
+    for band in found[shared >= passages.least[found >> 40]].tolist():
+        i = band >> 40
+        yield i, ((band & ((1 << 40) - 1)) - (1 << 39)) * int(passages.edits[i] + 1)
 
 
 def align(passage: np.ndarray, codes: np.ndarray, diagonal: int, width: int) -> tuple[int, int, int]:
@@ -102,6 +103,10 @@ def align(passage: np.ndarray, codes: np.ndarray, diagonal: int, width: int) ->
     Column j of row i stands for the text up to character ``diagonal + i + j``.
     A cell holds edits and start in one number, so ties go to the earlier start.
     """
+    begin = max(0, diagonal)
+    same = codes[begin:diagonal + width + len(passage)].tobytes().find(passage.tobytes())
+    if same >= 0 and same % 4 == 0:      # nothing can be better than no edit
+        return 0, begin + same // 4, begin + same // 4 + len(passage)
     edit, far = np.int64(1 << 40), np.int64(1 << 60)
     steps = np.arange(width + 1, dtype=np.int64)
     ends = diagonal + steps

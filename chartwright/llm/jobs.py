@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwright.llm import decontamination as contamination
-from chartwright.llm import language_id, line_dedup, near_duplicates, packing, quality_rules, secret_scan, token_counts
+from chartwright.llm import language_id, line_dedup, near_duplicates, packing, quality_rules, repeated_passages, secret_scan, token_counts, warc
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,6 +28,11 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def unique_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of each document once passages that occur earlier are cut."""
+    return repeated_passages.removal_report(read(spark, data_dir, "documents"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of each document, with its numbers of copies and links."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents"))
@@ -44,6 +49,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.quality_report(read(spark, data_dir, "documents"))
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The web pages written to archives and read back."""
+    return warc.archive_round_trip(read(spark, data_dir, "pages"))
+
+
 def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents as sequences in padded batches."""
     return packing.pack(read(spark, data_dir, "documents"))
