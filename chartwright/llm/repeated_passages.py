@@ -5,7 +5,7 @@ starts earlier, in a document with a smaller key or before it in the same one.
 
 Sorting every suffix of a corpus would move a hundred times its size, so only
 suffixes that can have a partner are sorted. Each window of 100 bytes has an
-anchor: of the 20-byte strings in it, the one with the least hash. Equal windows
+anchor: of the 40-byte strings in it, the one with the least hash. Equal windows
 have equal anchors at equal places. Runs of windows with one anchor are compared
 first, as whole strings: a run that occurs earlier is removed, and a run whose
 anchor stands in no other string has no partner. What remains, mostly the ends
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from chartwright.llm.storage import stored
 
 LENGTH = 100
-ANCHOR = 20
+ANCHOR = 40
 SEGMENT = 1 << 20            # windows handled at a time; bounds memory for texts of any size
 RANGE_SUFFIXES = 1_000_000   # suffixes sorted in one task
 
@@ -92,6 +92,29 @@ def anchored_runs(hasher: Hasher, data: np.ndarray) -> tuple[np.ndarray, np.ndar
 _RUNS = pa.schema([("anchor", pa.int64()), ("string", pa.int64()), ("doc", pa.int64()), ("first", pa.int32()), ("count", pa.int32())])
 
 
+def _combine(runs: list[np.ndarray]) -> list[np.ndarray]:
+    """Keep the first run of each string; the others are repeated, whatever else the corpus holds.
+
+    Those go on as longer stretches with a negative count, dealt by document, so
+    a string in very many documents makes one row for each batch of texts.
+    """
+    order = np.lexsort((runs[3], runs[2], runs[1]))
+    anchor, string, doc, first, count = (x[order] for x in runs)
+    again = np.diff(string, prepend=string[:1]) == 0
+    again[0] = False
+    leader = np.maximum.accumulate(np.where(again, 0, np.arange(len(again))))
+    again &= (doc != doc[leader]) | (first != first[leader])
+    at = np.flatnonzero(again)
+    at = at[np.lexsort((first[at], doc[at]))]
+    d, f, n = doc[at], first[at], count[at]
+    starts = np.flatnonzero(np.concatenate([[True], (d[1:] != d[:-1]) | (f[1:] != f[:-1] + n[:-1])])[:len(at)])
+    length = np.add.reduceat(n, starts) if len(at) else n
+    mixed = (d[starts].astype(np.uint64) * np.uint64(_BASE)).view(np.int64)
+    keep = ~again
+    return [np.concatenate(x) for x in ((anchor[keep], mixed), (string[keep], mixed), (doc[keep], d[starts]),
+                                        (first[keep], f[starts]), (count[keep], -length))]
+
+
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = Hasher()
     for batch in batches:
@@ -101,7 +124,7 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first, count, anchor, string = anchored_runs(hasher, data)
                 parts.append((anchor.view(np.int64), string.view(np.int64), np.full(len(first), doc), first + start, count))
         if parts:
-            columns = [np.concatenate(x) for x in zip(*parts)]
+            columns = _combine([np.concatenate(x) for x in zip(*parts)])
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, _RUNS.types)], schema=_RUNS)
 
 
@@ -113,6 +136,12 @@ def _judge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     before = lone = None     # the run before; the first run of the current anchor while no other string has shown up
     for batch in batches:
         rows = np.stack([x.to_numpy().astype(np.int64) for x in batch.columns])
+        settled = rows[:, rows[4] < 0]
+        settled[4] *= -1
+        yield _places(settled, False)
+        rows = rows[:, rows[4] > 0]
+        if not rows.shape[1]:
+            continue
         kept = rows if before is None else np.concatenate([before, rows], axis=1)
         new_anchor = np.diff(kept[0], prepend=kept[0][0]) != 0
         new_string = new_anchor | (np.diff(kept[1], prepend=kept[1][0]) != 0)
@@ -199,9 +228,9 @@ def _sort_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array(np.full(len(rows), edge), pa.int32()), pa.array(np.full(len(rows), TaskContext.get().partitionId()), pa.int32())], schema=_SORTED)
 
 
-def _repeated_suffixes(suffixes: DataFrame) -> DataFrame:
+def _repeated_suffixes(suffixes: DataFrame, total: int) -> DataFrame:
     """Places of the suffixes whose first 100 bytes also start earlier."""
-    ranges = max(1, -(-suffixes.count() // RANGE_SUFFIXES))
+    ranges = max(1, -(-total // RANGE_SUFFIXES))
     dealt = suffixes.repartitionByRange(ranges, "lead", "string", "doc", "first")
     judged = stored(dealt.mapInArrow(_sort_range, "lead bigint, string bigint, doc bigint, first int, edge int, range int"), "repeated-suffixes")
     across, before = [], None
@@ -235,10 +264,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ordered = runs.repartition("anchor").sortWithinPartitions("anchor", "string", "doc", "first")
     judged = stored(ordered.mapInArrow(_judge_runs, "doc bigint, first int, count int, open boolean"), "repeated-runs")
     listed = judged.filter("open").groupBy("doc").agg(F.collect_list(F.struct("first", "count")).alias("runs"))
-    suffixes = stored(searched.join(listed, "doc").select("doc", "data", "runs.first", "runs.count").mapInArrow(
-        _open_suffixes, "lead bigint, string bigint, doc bigint, first int"), "suffixes")
+    suffixes = (searched.join(listed, "doc").select("doc", "data", "runs.first", "runs.count").mapInArrow(
+        _open_suffixes, "lead bigint, string bigint, doc bigint, first int"))
+    total = judged.filter("open").agg(F.sum("count")).first()[0] or 0
     repeated = (judged.filter("not open").select("doc", "first", "count")
-                .unionByName(_repeated_suffixes(suffixes).withColumn("count", F.lit(1)))
+                .unionByName(_repeated_suffixes(suffixes, total).withColumn("count", F.lit(1)))
                 .groupBy(F.col("doc").alias("owner")).agg(F.collect_list(F.struct("first", "count")).alias("runs")))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
