@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chartwright.plans import approx as A
+from chartwright.plans import credits as CR
 from chartwright.plans import dashboard as D
 from chartwright.plans import history as H
 from chartwright.plans import layers as L
@@ -326,6 +327,35 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, prefix: str = "cw_ref
                                 prefix, at=LOAD_TIME, as_of=AS_OF)
 
 
+def reset_all_layers(spark: SparkSession, data_dir: str, prefix: str = "cw_reset") -> DataFrame:
+    """Drop all layers with their rows, create them empty, refill them; row counts per table after each step."""
+    apply_runtime_conf(spark)
+    T.drop_layers(spark, prefix)
+    T.setup(spark, prefix)
+    names = [(layer, name, T.table_name(prefix, layer, name)) for layer, name, _, _ in T.LAYER_TABLES]
+    emptied = [spark.table(table).count() for _, _, table in names]
+    refresh_all_layers(spark, data_dir, prefix)
+    rows = [(layer, name, n, spark.table(table).count()) for (layer, name, table), n in zip(names, emptied)]
+    return spark.createDataFrame(rows, "layer string, table_name string, rows_after_reset bigint, rows_after_refill bigint")
+
+
+def silver_from_unique_chart_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Silver in which a chart row that was repeated or sent again counts once."""
+    apply_runtime_conf(spark)
+    charts = Q.dedup_chart_rows(R.raw_charts(spark, data_dir))
+    return L.silver(L.bronze_charts(charts), L.bronze_tracks(R.raw_tracks(spark, data_dir)), as_of=as_of).select(*column_names(SILVER))
+
+
+def artist_credit_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams per individual artist, joint credits split, beside the artist's own credit."""
+    return CR.artist_credit_totals(silver_rows(spark, data_dir))
+
+
+def market_type_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market type per country as written, exact and without regard to case and outer blanks."""
+    return CR.market_type_normalized(silver_rows(spark, data_dir))
+
+
 # Landing time that splits the two loads of the incremental refresh (UTC).
 INCREMENTAL_SPLIT = "2026-01-01 00:00:00"
 

@@ -32,12 +32,11 @@ def broadcast_limit(spark: SparkSession, override: int | None = None) -> int:
     if override is not None:
         return override
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", str(DEFAULT_BROADCAST_BYTES))
-    try:
-        value = int(str(raw).lower().rstrip("b"))
-    except ValueError:
-        value = DEFAULT_BROADCAST_BYTES
+    if str(raw).strip().startswith("-"):
+        return 0
+    value = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(raw))   # reads units as Spark does
     # A non-positive threshold means the session forbids broadcasting.
-    return max(value, 0)
+    return max(int(value), 0)
 
 
 def _field_width(field) -> Column:

@@ -185,9 +185,9 @@ def load_landed_rows(spark: SparkSession, raw_charts: DataFrame, prefix: str, at
     T.replace_partitions(bronze.select(*column_names(BRONZE_CHARTS)), charts_table(prefix))
     charts = only_touched(T.read_table(spark, charts_table(prefix)))
     tracks = T.read_table(spark, tracks_table(prefix))
-    T.replace_partitions(L.silver(charts, tracks, cutoff=cutoff, as_of=as_of), silver_table(prefix))
+    T.replace_partitions(L.silver(charts, tracks, cutoff=cutoff, as_of=as_of), silver_table(prefix), touched_stored)
     silver = only_touched(T.read_table(spark, silver_table(prefix)))
-    T.replace_partitions(L.gold(silver), gold_table(prefix))
+    T.replace_partitions(L.gold(silver), gold_table(prefix), touched_stored)
     return L.gold_sorted(T.read_table(spark, gold_table(prefix)))
 
 
@@ -200,6 +200,10 @@ def incremental_refresh(spark: SparkSession, raw_tracks: DataFrame, raw_charts:
     only the snapshots they carry; the final gold equals a full rebuild over
     all rows.
     """
+    # The first load replaces whatever an earlier run, maybe of other data, has left.
+    T.create_layers(spark, prefix)
+    T.drop_tables(spark, prefix)
+    T.drop_table(spark, _ensure_landed(spark, prefix))
     setup_environment(spark, prefix)
     ingest_tracks(spark, raw_tracks, prefix, at)
     cut = F.lit(f"{split_at}Z").cast("timestamp")

@@ -83,6 +83,19 @@ def _default_location(spark: SparkSession, table: str) -> str:
     return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{name}"
 
 
+def storage_id(spark: SparkSession, table: str) -> str:
+    """An id that lies as an empty hidden file beside a table's data, made on first use."""
+    location = next(x.data_type for x in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if x.col_name == "Location")
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = store.globStatus(path(f"{location}/_storage_id_*"))
+    if found:
+        return min(x.getPath().getName() for x in found).removeprefix("_storage_id_")
+    name = uuid.uuid4().hex
+    store.create(path(f"{location}/_storage_id_{name}"), False).close()
+    return name
+
+
 def create_table(spark: SparkSession, table: str, schema: StructType,
                  partition_by: Sequence[str] = ()) -> None:
     """Create an empty typed Parquet table if it does not exist.
@@ -227,10 +240,21 @@ def guarded_write(df: DataFrame, table: str, expected: StructType) -> None:
     overwrite_table(df, table)
 
 
-def replace_partitions(df: DataFrame, table: str) -> None:
-    """Replace the partitions that ``df`` has rows for; leave every other partition alone."""
+def replace_partitions(df: DataFrame, table: str, within: DataFrame | None = None) -> None:
+    """Replace the partitions that ``df`` has rows for; leave every other partition alone.
+
+    ``within`` lists partition values that ``df`` stands for: stored partitions
+    of these values that got no rows are emptied.
+    """
+    stale, column = [], ""
+    if within is not None:
+        (column,) = partition_columns(df.sparkSession, table)
+        stale = (df.sparkSession.table(table).select(column).distinct().join(within, column, "left_semi")
+                 .join(df.select(column).distinct(), column, "left_anti").collect())   # at most one row per partition
     with _overwrite_mode(df.sparkSession, "dynamic"):
         _aligned(df, table).write.insertInto(table, overwrite=True)
+    for row in stale:
+        replace_partition(df, table, column, str(row[0]))
 
 
 def replace_partition(df: DataFrame, table: str, column: str, value: str) -> None:
@@ -253,16 +277,38 @@ def append(df: DataFrame, table: str) -> None:
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a managed table and its data; a missing table is not an error."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    """Drop a table and its rows; a missing table is not an error.
+
+    A table found again by a later session counts as external, and dropping
+    one of these leaves its files. So the rows are overwritten with none first.
+    """
+    if not spark.catalog.tableExists(table):
+        return
+    if spark.catalog.getTable(table).tableType != "VIEW":
+        with _overwrite_mode(spark, "static"):
+            spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
+        spark.sql(f"DROP TABLE {table}")
+    else:
+        spark.sql(f"DROP VIEW {table}")
 
 
 def drop_tables(spark: SparkSession, prefix: str) -> None:
-    for layer, name, _, _ in LAYER_TABLES:
-        drop_table(spark, table_name(prefix, layer, name))
+    """Drop the layer tables with their rows, also those that only an earlier session knew."""
+    for layer, name, schema, parts in LAYER_TABLES:
+        table = table_name(prefix, layer, name)
+        if spark.catalog.databaseExists(database(prefix, layer)):
+            if path_exists(spark, _default_location(spark, table)):
+                create_table(spark, table, schema, parts)
+            drop_table(spark, table)
 
 
 def drop_layers(spark: SparkSession, prefix: str) -> None:
-    """Drop every layer database of ``prefix`` with all its tables."""
+    """Drop every layer database of ``prefix`` with all its tables and their rows."""
+    create_layers(spark, prefix)     # a session without a metastore may not know the layers yet
+    drop_tables(spark, prefix)
     for layer in LAYERS:
-        spark.sql(f"DROP DATABASE IF EXISTS {database(prefix, layer)} CASCADE")
+        name = database(prefix, layer)
+        for table in spark.catalog.listTables(name):
+            if not table.isTemporary:
+                drop_table(spark, f"{name}.{ident(table.name)}")
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from chartwright.plans import layers as L
 from chartwright.plans import pipeline as P
 from chartwright.schemas import BRONZE_CHARTS, CSV_QUARANTINE, GOLD, SILVER
-from chartwright.session import checkpoint_root, warehouse_dir
+from chartwright.session import checkpoint_root
 from chartwright.sources import csv_lines as CL
 from chartwright.sources import tables as T
 
@@ -40,29 +40,25 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def source_prefix(prefix: str, source: str) -> str:
-    """A table prefix bound to one source, so two sources never share tables or progress."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:8]
-    return f"{prefix}_{digest}"
+    """A table prefix bound to one source, so two sources never share tables or progress.
 
-
-def _created(spark: SparkSession, table: str) -> str:
-    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-        if (row.col_name or "").strip() == "Created Time":
-            return str(row.data_type)
-    return ""
+    The source counts by its full address, whichever folder the job runs in.
+    """
+    spark = SparkSession.active()
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return f"{prefix}_{hashlib.sha1(whole.encode()).hexdigest()[:8]}"
 
 
 def checkpoint_dir(spark: SparkSession, prefix: str, name: str, table: str) -> str:
     """Progress folder of the stream that feeds ``table``.
 
-    Progress only means something next to the table it was made for, so the
-    folder is named after the warehouse, the table and the table's creation
-    time: a table created anew, or one in another warehouse, is filled from
-    the beginning instead of inheriting progress it never received.
+    Progress only means something next to the rows it was made for, so the
+    folder is named after an id that lies with the table's files. A table
+    created anew is filled from the beginning; one that a later session finds
+    again, with or without a metastore, goes on where its stream stopped.
     """
-    owner = f"{warehouse_dir(spark)}|{table}|{_created(spark, table)}"
-    key = hashlib.sha1(owner.encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "streams", prefix, f"{name}_{key}")
+    return os.path.join(checkpoint_root(spark), "streams", prefix, f"{name}_{T.storage_id(spark, table)}")
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
