@@ -18,6 +18,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from chartwright.llm.storage import stored
 
@@ -54,7 +55,6 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return sure.unionByName(exact)
 
 
-@F.pandas_udf("string")
 def _without(text: pd.Series, places: pd.Series) -> pd.Series:
     def cut(value: str | None, gone: list[int] | None) -> str | None:
         if value is None or gone is None:
@@ -73,8 +73,9 @@ def drop_widespread_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     gone = (lines.join(boilerplate, list(_LINE))
             .filter(~(F.col("_key").eqNullSafe(F.col("_first._key")) & (F.col("_place") == F.col("_first._place"))))
             .groupBy(F.col("_key").alias("_owner")).agg(F.collect_set("_place").alias("_gone")))
+    cut = F.pandas_udf(_without, StringType())
     edited: Column = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(
-        _without(F.when(F.col("_gone").isNotNull(), F.col(text)), F.col("_gone")))
+        cut(F.when(F.col("_gone").isNotNull(), F.col(text)), F.col("_gone")))
     return (docs.join(gone, F.col(key).eqNullSafe(F.col("_owner")), "left")
             .withColumn(text, edited)
             .withColumn("n_removed_lines", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
