@@ -86,7 +86,7 @@ def longest_known(word: str, grams: dict[str, int]) -> list[int]:
 def score(model: LanguageModel, text: str | None) -> tuple[str, float]:
     """The best language of a whole text and its posterior probability."""
     counts = Counter(_WORD.findall((text or "").lower()))
-    if not counts or not model.languages:
+    if not model.languages or not any(x.isalpha() for word in counts for x in word):    # signs such as a raised 2 are no letters
         return UNKNOWN, 0.0
     (words, by_word), (grams, by_gram) = model.words, model.grams
     known = [(row, n) for word, n in counts.items() if (row := words.get(word)) is not None]

@@ -48,7 +48,9 @@ def count_repeated_words(tokens: Column) -> Column:
         return let(ranked, lambda s: let(repeated(s), span))
 
     def repeated(s: Column) -> Column:
-        same = lambda x, other: F.coalesce(x["h"] == F.get(s, other)["h"], F.lit(False))
+        def same(x: Column, other: Column) -> Column:
+            return F.coalesce(x["h"] == F.get(s, other)["h"], F.lit(False))
+
         return F.sort_array(F.transform(F.filter(s, lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["i"]))
 
     def span(starts: Column) -> Column:
