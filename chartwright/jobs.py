@@ -10,8 +10,10 @@ layer tables write them in the session catalog and return what they stored.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartwright.plans import approx as A
+from chartwright.plans import catalog as CA
 from chartwright.plans import credits as CR
 from chartwright.plans import dashboard as D
 from chartwright.plans import history as H
@@ -356,6 +358,20 @@ def market_type_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return CR.market_type_normalized(silver_rows(spark, data_dir))
 
 
+def build_song_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per song of the all-time ranking or the charts, spelling variants merged."""
+    apply_runtime_conf(spark)
+    return CA.song_catalog(R.raw_tracks(spark, data_dir), R.raw_charts(spark, data_dir))
+
+
+def gold_summary_versions(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The gold figures of each snapshot as they stood after each day on which rows of it landed."""
+    apply_runtime_conf(spark)
+    charts = L.bronze_charts(R.raw_charts(spark, data_dir), extra=("landed_at",))
+    tracks = L.bronze_tracks(R.raw_tracks(spark, data_dir))
+    return H.gold_versions(L.silver(charts, tracks, as_of=as_of, extra=("landed_at",)))
+
+
 # Landing time that splits the two loads of the incremental refresh (UTC).
 INCREMENTAL_SPLIT = "2026-01-01 00:00:00"
 
@@ -423,6 +439,25 @@ def parse_alltime_csv_lines(spark: SparkSession, data_dir: str, prefix: str = "c
     return rows
 
 
+def refresh_from_csv_files(spark: SparkSession, data_dir: str, prefix: str = "cw_csv_refresh") -> DataFrame:
+    """The whole refresh from the landed CSV files of both kinds to the stored gold summary."""
+    tracks = parse_alltime_csv_lines(spark, data_dir, prefix)
+    charts = parse_chart_csv_lines(spark, data_dir, prefix)
+    return P.refresh_all_layers(spark, tracks, charts, prefix, at=LOAD_TIME, as_of=AS_OF, replace_columns=True)
+
+
+def load_single_chart_file(spark: SparkSession, data_dir: str, file_name: str | None = None,
+                           snapshot_date: str = "2025-12-31", prefix: str = "cw_single_file") -> DataFrame:
+    """One landed chart file, by default the newest, as the whole of bronze charts under a constant snapshot date."""
+    apply_runtime_conf(spark)
+    lines = CL.chart_lines(R.csv_lines(spark, data_dir))
+    chosen = file_name or lines.agg(F.max("file_name")).first()[0]
+    rows, rejected = CL.parse_chart_lines(lines.where(F.col("file_name") == F.lit(chosen)))
+    P.setup_environment(spark, prefix)
+    _write_quarantine(spark, rejected, prefix, "charts_csv_quarantine")
+    return P.ingest_charts(spark, rows, prefix, snapshot_date)
+
+
 def csv_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed CSV file, its lines counted by outcome."""
     apply_runtime_conf(spark)

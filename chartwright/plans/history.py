@@ -32,6 +32,24 @@ def _streams_total():
     return X.combine(F.sum("_finite"), F.sum("_special"))
 
 
+def gold_versions(silver: DataFrame) -> DataFrame:
+    """Per snapshot and UTC day on which rows of it landed: its gold figures over all rows landed so far.
+
+    ``silver`` carries the landing time as ``landed_at``. Rows are summed up per
+    day first, so the running figures read one row per snapshot and day.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    days = silver.groupBy("snapshot_date", day.alias("landed_on")).agg(
+        F.count("track_id").alias("n"), F.max("streams").alias("most"), F.min("streams").alias("least"), F.max("country").alias("country"),
+        F.max("market_type").alias("market"), F.max("popularity_category").alias("band"))
+    so_far = Window.partitionBy("snapshot_date").orderBy("landed_on").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select(
+        "snapshot_date", "landed_on", F.sum("n").over(so_far).alias("total_tracks_on_chart"),
+        F.max("most").over(so_far).alias("max_daily_streams"), F.min("least").over(so_far).alias("min_daily_streams"),
+        F.max("country").over(so_far).alias("primary_country"), F.max("market").over(so_far).alias("market_segment"),
+        F.max("band").over(so_far).alias("top_popularity_level"))
+
+
 def ranked_rows(charts: DataFrame) -> DataFrame:
     return charts.where(F.col("wrapped_2025_rank").isNotNull())
 

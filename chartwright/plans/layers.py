@@ -79,7 +79,7 @@ def bronze_charts(raw: DataFrame, snapshot: Column | str | None = None,
 
 def silver(charts: DataFrame, tracks: DataFrame, on: Sequence[tuple[str, str]] = RANK_KEY,
            cutoff: str = C.CUTOFF_DATE, as_of: str | dt.date | None = None,
-           max_broadcast_bytes: int | None = None) -> DataFrame:
+           max_broadcast_bytes: int | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Clean both bronze sides, band streams, join, cut off and classify.
 
     Rows with a NULL ``track_id`` drop on either side (a non-NULL key also
@@ -87,14 +87,15 @@ def silver(charts: DataFrame, tracks: DataFrame, on: Sequence[tuple[str, str]] =
     ``on`` lists (chart column, track column) pairs. Unmatched rows drop and
     repeated keys multiply, as in any inner join. Only snapshots strictly
     after ``cutoff`` stay; the filter is applied to the chart side before
-    the join, where it reaches the scan or prunes partitions.
+    the join, where it reaches the scan or prunes partitions. ``extra`` carries
+    further chart columns through.
     """
     charts = after(require_keys(charts, ["track_id"]), "snapshot_date", cutoff)
     tracks = require_keys(tracks, ["track_id"])
 
     chart_keys = [f"_ck{i}" for i in range(len(on))]
     c = charts.select(
-        "rank", "country", "streams", "snapshot_date",
+        "rank", "country", "streams", "snapshot_date", *extra,
         C.popularity_category("streams").alias("popularity_category"),
         *[F.col(src).alias(dst) for (src, _), dst in zip(on, chart_keys)],
     )
@@ -113,6 +114,7 @@ def silver(charts: DataFrame, tracks: DataFrame, on: Sequence[tuple[str, str]] =
         C.days_since(F.col("c.snapshot_date"), as_of).alias("days_since_chart"),
         C.market_type(F.col("c.country")).alias("market_type"),
         C.danceability_class(F.col("t.danceability")).alias("track_duration_type"),
+        *[F.col(f"c.{n}").alias(n) for n in extra],
     )
 
 

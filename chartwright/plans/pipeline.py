@@ -56,9 +56,18 @@ def setup_environment(spark: SparkSession, prefix: str, location: str | None = N
     T.setup(spark, prefix, location)
 
 
-def ingest_tracks(spark: SparkSession, raw: DataFrame, prefix: str, at: Clock = None) -> DataFrame:
-    """Raw all-time rows to bronze tracks, behind a schema guard; returns the stored rows."""
-    T.guarded_write(L.bronze_tracks(raw, at), tracks_table(prefix), BRONZE_TRACKS)
+def ingest_tracks(spark: SparkSession, raw: DataFrame, prefix: str, at: Clock = None,
+                  replace_columns: bool = False) -> DataFrame:
+    """Raw all-time rows to bronze tracks, behind a schema guard; returns the stored rows.
+
+    With ``replace_columns``, a stored table with other columns takes on the new ones.
+    """
+    rows = L.bronze_tracks(raw, at)
+    if replace_columns:
+        T.check_schema(rows, BRONZE_TRACKS)
+        T.overwrite_table(rows, tracks_table(prefix), replace_schema=True)
+    else:
+        T.guarded_write(rows, tracks_table(prefix), BRONZE_TRACKS)
     return T.read_table(spark, tracks_table(prefix), column_names(BRONZE_TRACKS))
 
 
@@ -95,10 +104,11 @@ def build_gold(spark: SparkSession, prefix: str) -> DataFrame:
 
 
 def refresh_all_layers(spark: SparkSession, raw_tracks: DataFrame, raw_charts: DataFrame, prefix: str,
-                       at: Clock = None, as_of: str | None = None, location: str | None = None) -> DataFrame:
+                       at: Clock = None, as_of: str | None = None, location: str | None = None,
+                       replace_columns: bool = False) -> DataFrame:
     """Setup, both ingests, silver and gold, each through its stored table."""
     setup_environment(spark, prefix, location)
-    ingest_tracks(spark, raw_tracks, prefix, at)
+    ingest_tracks(spark, raw_tracks, prefix, at, replace_columns)
     ingest_charts(spark, raw_charts, prefix, at=at)
     build_silver(spark, prefix, as_of)
     return build_gold(spark, prefix)

@@ -9,6 +9,7 @@ the session's warehouse, which is where managed tables live anyway.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import SparkSession
 
@@ -56,7 +57,7 @@ def warehouse_dir(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The stable shared checkpoint folder: the session's setting, else one under the warehouse.
+    """The stable shared checkpoint folder: the session's setting; in local mode, else one under the warehouse.
 
     Streaming queries keep their progress in fixed sub-folders of it, so a
     restarted query finds its offsets again. When the context has no
@@ -64,7 +65,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``DataFrame.checkpoint`` too.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(warehouse_dir(spark), "_checkpoints")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    root = root or os.path.join(warehouse_dir(spark), "_checkpoints")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root

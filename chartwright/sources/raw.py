@@ -5,7 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, LongType, StructType
+
+from chartwright.schemas import RAW_CHARTS, RAW_TRACKS
+from chartwright.sources.tables import SchemaMismatch
 
 RAW_TRACKS_TABLE = "alltime_tracks"
 RAW_CHARTS_TABLE = "chart_positions"
@@ -38,12 +41,26 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def require_columns(df: DataFrame, schema: StructType) -> DataFrame:
+    """The frame as it is, or :class:`SchemaMismatch` if a declared column is missing or of another type.
+
+    Whole numbers may be stored wider than declared, and further columns may follow.
+    """
+    held = {f.name: f.dataType for f in df.schema}
+    missing = [f.name for f in schema if f.name not in held]
+    retyped = [f.name for f in schema if f.name in held and held[f.name] != f.dataType
+               and (f.dataType, held[f.name]) != (IntegerType(), LongType())]
+    if missing or retyped:
+        raise SchemaMismatch(f"raw table: missing {missing}, retyped {retyped}")
+    return df
+
+
 def raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, data_dir, RAW_TRACKS_TABLE)
+    return require_columns(read_raw(spark, data_dir, RAW_TRACKS_TABLE), RAW_TRACKS)
 
 
 def raw_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, data_dir, RAW_CHARTS_TABLE)
+    return require_columns(read_raw(spark, data_dir, RAW_CHARTS_TABLE), RAW_CHARTS)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
