@@ -6,9 +6,10 @@ estimate; those near it get an exact count of distinct sites. The first
 document that holds a boilerplate line keeps it (the smallest key, and in it
 the first place), so no text leaves the corpus altogether.
 
-Lines are compared without the blanks around them, by 96 bits of hashes. Lines
-of fewer than :data:`MIN_WORDS` words stay. A null site counts as no site, a
-null text stays null, and rows that share a key are edited alike.
+Lines are compared without the blanks around them, by 96 bits of hashes. Every
+line that holds a word counts, however short; blank lines stay. A null site
+counts as no site, a null text stays null, and rows that share a key are edited
+alike.
 """
 
 from __future__ import annotations
@@ -23,18 +24,16 @@ from pyspark.sql.types import StringType
 from chartwright.llm.storage import stored
 
 MIN_SITES = 10
-MIN_WORDS = 5
 LOG_REGISTERS = 12    # HyperLogLog registers, as a power of two
 _LINE = ("_h1", "_h2")
 
 
-def _lines(docs: DataFrame, key: str, text: str, site: str, min_words: int) -> DataFrame:
+def _lines(docs: DataFrame, key: str, text: str, site: str) -> DataFrame:
     """One row per line that can be boilerplate: two hashes, site, key and place."""
     lines = docs.select(F.col(key).alias("_key"), F.col(site).cast("string").alias("_site"),
                         F.posexplode(F.split(text, "\n")).alias("_place", "_line"))
-    long_enough = F.col("_line").rlike(r"^\s*+(?:\S++\s++){%d}\S" % (min_words - 1))
     clean = F.trim(F.col("_line"))
-    return lines.filter(long_enough).select(
+    return lines.filter(F.col("_line").rlike(r"\S")).select(
         F.xxhash64(clean).alias("_h1"), F.hash(clean).alias("_h2"), "_site", "_key", "_place")
 
 
@@ -66,9 +65,9 @@ def _without(text: pd.Series, places: pd.Series) -> pd.Series:
 
 
 def drop_widespread_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source",
-                          min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
+                          min_sites: int = MIN_SITES) -> DataFrame:
     """All rows and columns, boilerplate lines cut from the text, plus ``n_removed_lines``."""
-    lines = _lines(docs, key, text, site, min_words)
+    lines = _lines(docs, key, text, site)
     boilerplate = widespread_lines(lines, min_sites)
     gone = (lines.join(boilerplate, list(_LINE))
             .filter(~(F.col("_key").eqNullSafe(F.col("_first._key")) & (F.col("_place") == F.col("_first._place"))))
