@@ -18,9 +18,22 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality_rules.keep_good(docs)
 
 
+def with_origin(docs: DataFrame) -> DataFrame:
+    """Adds ``_origin``: the site of the first document that a document is a near copy of, or its own."""
+    classes = near_duplicates.near_duplicates(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.min("class_id").alias("_class"))
+    sites = docs.groupBy(F.col("doc_id").alias("_class")).agg(F.min("source").alias("_first_site"))
+    copies = classes.filter("doc_id <> _class").join(sites, "_class").select("doc_id", "_first_site")
+    return docs.join(copies, "doc_id", "left").withColumn("_origin", F.coalesce("_first_site", "source")).drop("_first_site")
+
+
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without lines that many sites share; the first document that holds a line keeps it."""
-    edited = line_dedup.drop_widespread_lines(docs)
+    """The documents without lines that many sites share; the first document that holds a line keeps it.
+
+    Near copies count for one site together. Otherwise a text copied to many
+    sites would make boilerplate of its own lines, and what is left of each
+    copy would no longer resemble the others.
+    """
+    edited = line_dedup.drop_widespread_lines(stored(with_origin(docs), "origins"), site="_origin")
     changed = edited.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
     return changed.select(docs.columns)
 
