@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +38,7 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokens of each document; the vocabulary lies in ``tokenizer_dir``, by default $TOKENIZER_DIR."""
-    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return token_counts.token_report(read(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"))
+    return token_counts.token_report(read(spark, data_dir, "documents"), token_counts.vocabulary_file(tokenizer_dir))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +51,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.archive_round_trip(read(spark, data_dir, "pages"))
 
 
-def packed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents as sequences in padded batches."""
-    return packing.pack(read(spark, data_dir, "documents"))
+def packed_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as sequences of tokens in padded batches; the vocabulary lies in ``tokenizer_dir``, by default $TOKENIZER_DIR."""
+    return packing.pack_tokens(read(spark, data_dir, "documents"), token_counts.vocabulary_file(tokenizer_dir))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

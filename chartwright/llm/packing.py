@@ -5,8 +5,8 @@ bucket lengths come from the histogram of all lengths: dynamic programming
 finds the boundaries with the least padding in total. Inside each bucket,
 sequences form batches that hold as many as the budget allows.
 
-Length is counted in words unless the caller gives another column, such as the
-tokens of a vocabulary. A document longer than the longest sequence is cut into
+:func:`pack_tokens` counts length in the tokens of a vocabulary; :func:`pack` in
+words, unless the caller gives another column. A document longer than the longest sequence is cut into
 several; nothing is dropped. A null or empty text is one sequence of length 0.
 """
 
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from chartwright.llm.expressions import words
+from chartwright.llm.storage import stored
+from chartwright.llm.token_counts import token_report
 
 MAX_LENGTH = 2048
 BUCKETS = 16
@@ -58,7 +60,7 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", length: Colum
          max_length: int = MAX_LENGTH, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
     """One row per sequence: document, part, first token and number of tokens, padded length, batch and slot."""
     whole = F.size(words(F.col(text))) if length is None else F.coalesce(length, F.lit(0))
-    sized = docs.select(F.col(key).alias("key"), whole.cast("long").alias("n"))
+    sized = stored(docs.select(F.col(key).alias("key"), whole.cast("long").alias("n")), "lengths")   # read twice, counted once
     parts = F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0).cast("long"), F.ceil(F.col("n") / max_length) - 1))
     sequences = (sized.select("key", "n", F.explode(parts).alias("part"))
                  .select("key", "part", (F.col("part") * max_length).alias("first"),
@@ -80,3 +82,10 @@ def pack(docs: DataFrame, key: str = "doc_id", text: str = "text", length: Colum
     return placed.select(F.col("key").alias(key), "part", "first", "tokens", "padded",
                          F.concat_ws("-", "padded", "shard", F.floor(F.col("_at") / room)).alias("batch"),
                          F.pmod(F.col("_at"), room).cast("int").alias("slot"))
+
+
+def pack_tokens(docs: DataFrame, vocabulary_path: str, key: str = "doc_id", text: str = "text",
+                max_length: int = MAX_LENGTH, buckets: int = BUCKETS, batch_tokens: int = BATCH_TOKENS) -> DataFrame:
+    """As :func:`pack`, with lengths, limit and budget in tokens of a byte-level BPE vocabulary."""
+    counted = token_report(docs, vocabulary_path, key, text)
+    return pack(counted, key, length=F.col("n_tokens"), max_length=max_length, buckets=buckets, batch_tokens=batch_tokens)

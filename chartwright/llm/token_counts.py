@@ -16,6 +16,7 @@ text has no tokens.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,6 +40,11 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def vocabulary_file(folder: str | None = None) -> str:
+    """The vocabulary's path in a folder, by default $TOKENIZER_DIR."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def load_encoding(vocabulary: str) -> tiktoken.Encoding:
     """An encoder for the JSON text of a byte-level BPE tokenizer file."""
     spec = json.loads(vocabulary)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartwright.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules
+from chartwright.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules, token_counts
 from chartwright.llm.storage import stored
 
 
@@ -49,8 +49,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def in_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as sequences in padded batches."""
-    return packing.pack(docs)
+    """The documents as sequences of tokens in padded batches; $TOKENIZER_DIR names the vocabulary's folder."""
+    return packing.pack_tokens(docs, token_counts.vocabulary_file())
 
 
 STAGES = [
