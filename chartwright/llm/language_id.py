@@ -8,7 +8,10 @@ probability at equal priors.
 
 Training counts words in a bounded sample: at most about ``docs_per_language``
 whole texts of each language, and the most frequent ``table_size`` words and
-n-grams. The model is a table of fixed size, whatever the corpus holds.
+n-grams. The model is a table of fixed size, whatever the corpus holds. A term
+that a language lacks scores no better there than in the language with the most
+text, so little training text is no advantage. Languages without a word in the
+sample are left out.
 A null text, or one without a letter, gets :data:`UNKNOWN` and score 0.
 """
 
@@ -45,21 +48,24 @@ class LanguageModel:
 def _log_frequencies(counts: DataFrame, languages: list[str], table_size: int) -> tuple[dict[str, int], np.ndarray]:
     """The ``table_size`` most frequent terms, each with a smoothed log frequency per language."""
     totals = {x["lang"]: x["n"] for x in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    added = 0.1 * counts.select("term").distinct().count()
+    lacking = math.log(0.1 / (max(totals.values(), default=0) + added + 1e-9))
     top = (counts.groupBy("term").agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
            .orderBy(F.desc("all"), "term").limit(table_size).collect())
-    rows = [[math.log((x["by"].get(lang, 0) + 0.1) / (totals.get(lang, 0) + 1)) for lang in languages] for x in top]
+    rows = [[math.log((x["by"][lang] + 0.1) / (totals[lang] + added)) if lang in x["by"] else lacking for lang in languages] for x in top]
     return {x["term"]: i for i, x in enumerate(top)}, np.array(rows, dtype=np.float32).reshape(len(top), len(languages))
 
 
-def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
-          docs_per_language: int = DOCS_PER_LANGUAGE, table_size: int = TABLE_SIZE) -> LanguageModel:
-    """Fit a model on rows with a text and a language; other rows are left out."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).filter("text is not null and lang is not null")
+def train(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = DOCS_PER_LANGUAGE,
+          table_size: int = TABLE_SIZE, key: str = "doc_id") -> LanguageModel:
+    """Fit a model on rows with a letter in their text and a language; other rows are left out."""
+    rows = (labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(lang).cast("string").alias("lang"))
+            .filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")))
     sizes = {x["lang"]: x["count"] for x in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], ({}, np.zeros((0, 0))), ({}, np.zeros((0, 0))))
     share = F.coalesce(*[F.when(F.col("lang") == k, F.lit(min(1.0, docs_per_language / n))) for k, n in sorted(sizes.items())])
-    sample = rows.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = rows.filter(F.pmod(F.xxhash64("key", "text"), F.lit(1_000_000)) < share * 1_000_000)
     words = (sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0))).alias("term"))
              .groupBy("lang", "term").agg(F.count(F.lit(1)).alias("n")).persist())
     try:
@@ -67,7 +73,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang",
         grams = words.select("lang", "n", F.explode(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(LONGEST)), lambda k: F.transform(
             F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(marked) - k + 1)), lambda i: F.substring(marked, i, k))))).alias("term"))
         grams = grams.groupBy("lang", "term").agg(F.sum("n").alias("n"))
-        languages = sorted(sizes)
+        languages = sorted(x["lang"] for x in words.select("lang").distinct().collect())
         return LanguageModel(languages, _log_frequencies(words, languages, table_size), _log_frequencies(grams, languages, table_size))
     finally:
         words.unpersist()
