@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwright.llm import decontamination as contamination
-from chartwright.llm import language_id, line_dedup, near_duplicates, packing, quality_rules, repeated_passages, secret_scan, token_counts, warc
+from chartwright.llm import (
+    language_id, line_dedup, near_duplicates, packing, quality_rules, ranked_search, repeated_passages, secret_scan, token_counts, warc, whitening)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,3 +65,13 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where documents hold passages of the benchmark."""
     return contamination.benchmark_matches(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of each embedding."""
+    return whitening.whitening_report(read(spark, data_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best."""
+    return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
