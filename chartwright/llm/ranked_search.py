@@ -31,7 +31,7 @@ from chartwright.llm.storage import stored
 
 BEST = 10
 QUERIES = 500              # searched together; more take further passes over the documents
-CELLS = 4_000_000          # documents in a segment times terms of the queries
+CELLS = 8_000_000          # documents in a segment times terms of the queries
 BLOCK = 32                 # mean number of documents in a block
 DIRECTIONS = 16            # of the sketch that tells which documents are alike
 PRIMING_ROWS = 20_000      # expected size of the first look, which gives each query a score to beat
@@ -96,8 +96,9 @@ class Segments:
             block = distance.argmin(axis=1)
             order = np.argsort(block, kind="stable")
             starts = np.flatnonzero(np.diff(block[order], prepend=-1))
-            summaries = np.maximum.reduceat(made[posted[order]], starts, axis=0)
-            alive = summaries @ self.repeats[:, queries] >= self.floors[queries]
+            asked = np.unique(np.concatenate([self.query_terms[q] for q in queries]))   # other terms add nothing to these queries
+            summaries = np.maximum.reduceat(made[np.ix_(posted[order], asked)], starts, axis=0)
+            alive = summaries @ self.repeats[np.ix_(asked, queries)] >= self.floors[queries]
             sizes = np.diff(np.append(starts, len(order)))
             chosen[np.ix_(posted[order], queries)] |= np.repeat(alive, sizes, axis=0)
         return chosen
