@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from chartwright.llm import decontamination as contamination
 from chartwright.llm import (
-    language_id, line_dedup, near_duplicates, packing, quality_rules, ranked_search, repeated_passages, secret_scan, token_counts, warc, whitening)
+    language_id, line_dedup, near_duplicates, packing, quality_rules, ranked_search, repeated_passages, secret_scan,
+    signature_join, token_counts, warc, whitening)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -72,6 +73,11 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return whitening.whitening_report(read(spark, data_dir, "embeddings"))
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are near copies of each other, and which one of each group to keep."""
+    return signature_join.similar_texts(read(spark, data_dir, "documents"))
+
+
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that answer each benchmark item best."""
     return ranked_search.search(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

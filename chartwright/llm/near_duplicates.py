@@ -18,7 +18,7 @@ each other. Rows that share a key count as one document per distinct text.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import comb
 
 import numpy as np
@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.llm.components import connected_components
+from chartwright.llm.key_lists import with_keys
 from chartwright.llm.storage import stored
 
 SHINGLE = 5
@@ -115,7 +116,7 @@ def similar_pairs(texts: list[str], blocks: np.ndarray, threshold: float, needed
     return a, b
 
 
-def _spanning_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def spanning_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest position that each position is linked with, directly or through others."""
     root = np.arange(n)
     while True:
@@ -162,20 +163,21 @@ def _tasks(groups: DataFrame) -> DataFrame:
                                         F.greatest("block", "other").alias("j"))).alias("task")))
 
 
-def link_texts(docs: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
-    """Compare the texts of each group: per text and task, its number of links and the root of its tree."""
-    needed = least_matches(threshold, TOLERANCE)
+def link_texts(docs: DataFrame, groups: DataFrame, similar: Callable[[list[str], np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Compare the texts of each group: per text and task, its number of links and the root of its tree.
 
+    ``similar`` takes texts and the block of each; it returns the positions of the pairs to link.
+    """
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, group in rows.groupby("component", sort=False):
             if len(group) < 2:
                 continue
             group = group.sort_values("node", ignore_index=True)
-            a, b = similar_pairs(group["text"].tolist(), group["block"].to_numpy(), threshold, needed)
+            a, b = similar(group["text"].tolist(), group["block"].to_numpy())
             if len(a):
                 links = np.bincount(a, minlength=len(group)) + np.bincount(b, minlength=len(group))
-                root = group["node"].to_numpy()[_spanning_roots(len(group), a, b)]
+                root = group["node"].to_numpy()[spanning_roots(len(group), a, b)]
                 found.append(pd.DataFrame({"node": group["node"], "root": root, "links": links})[links > 0])
         return pd.concat(found) if found else pd.DataFrame({"node": [], "root": [], "links": []}).astype("int64")
 
@@ -199,8 +201,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     hubs = buckets.groupBy("band", "value").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last")
     candidates = buckets.join(hubs, ["band", "value"]).filter("node <> hub").select("node", "hub").distinct()
     groups = connected_components(candidates, "node", "hub")
-    texts = rows.join(classes.select(F.col("node").alias("key")).distinct(), "key", "left_semi").select(F.col("key").alias("node"), "text")
-    links = stored(link_texts(texts, groups, threshold), "links")
+    texts = with_keys(rows, groups.select(F.col("node").alias("key")), "key").select(F.col("key").alias("node"), "text")
+    needed = least_matches(threshold, TOLERANCE)
+    links = stored(link_texts(texts, groups, lambda texts, blocks: similar_pairs(texts, blocks, threshold, needed)), "links")
     linked = connected_components(links, "node", "root")
     degrees = links.groupBy("node").agg(F.sum("links").alias("n_links"))
     labels = (classes.join(linked, "node", "left").join(degrees, "node", "left")
