@@ -18,11 +18,14 @@ from chartwright.plans import credits as CR
 from chartwright.plans import dashboard as D
 from chartwright.plans import history as H
 from chartwright.plans import layers as L
+from chartwright.plans import matching as M
 from chartwright.plans import pipeline as P
 from chartwright.plans import quality as Q
 from chartwright.plans import snapshots as S
+from chartwright.plans import songs as SO
 from chartwright.plans import views as V
-from chartwright.schemas import BRONZE_CHARTS, CSV_QUARANTINE, RAW_CHARTS, SILVER, column_names
+from chartwright.schemas import (
+    BRONZE_CHARTS, CHART_DATA_COLUMNS, CSV_QUARANTINE, RAW_CHARTS, SILVER, SNAPSHOT_REACH, SONG_DEBUTS, TRACK_DATA_COLUMNS, column_names)
 from chartwright.sources import csv_lines as CL
 from chartwright.sources import raw as R
 from chartwright.sources import tables as T
@@ -372,6 +375,43 @@ def gold_summary_versions(spark: SparkSession, data_dir: str, as_of: str = AS_OF
     return H.gold_versions(L.silver(charts, tracks, as_of=as_of, extra=("landed_at",)))
 
 
+def build_yearly_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 songs with the most streams of each calendar year, made from the periodic charts."""
+    apply_runtime_conf(spark)
+    return SO.yearly_ranking(R.raw_charts(spark, data_dir))
+
+
+def chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of a song on the charts, with the gap before each re-entry."""
+    apply_runtime_conf(spark)
+    return SO.chart_streaks(R.raw_charts(spark, data_dir))
+
+
+def match_chart_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-time track of every charted song, found despite typos and title suffixes."""
+    apply_runtime_conf(spark)
+    return M.match_songs(R.raw_charts(spark, data_dir), R.raw_tracks(spark, data_dir))
+
+
+def artist_collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of artists that joint credits link, over both raw tables."""
+    apply_runtime_conf(spark)
+    return CR.collaboration_groups(R.raw_tracks(spark, data_dir).select("artist").unionByName(R.raw_charts(spark, data_dir).select("artist")))
+
+
+def reach_by_snapshot_range(spark: SparkSession, data_dir: str, prefix: str = "cw_reach") -> DataFrame:
+    """Rows and approximate distinct titles, artists and countries of every range of snapshots.
+
+    One summary per snapshot is stored in the gold layer, and all ranges are answered from these.
+    """
+    silver = silver_rows(spark, data_dir)
+    T.create_layers(spark, prefix)
+    table = T.table_name(prefix, "golden", "snapshot_reach")
+    T.create_table(spark, table, SNAPSHOT_REACH)
+    T.overwrite_table(A.snapshot_reach(silver), table)
+    return A.reach_of_ranges(T.read_table(spark, table, column_names(SNAPSHOT_REACH)))
+
+
 # Landing time that splits the two loads of the incremental refresh (UTC).
 INCREMENTAL_SPLIT = "2026-01-01 00:00:00"
 
@@ -446,6 +486,15 @@ def refresh_from_csv_files(spark: SparkSession, data_dir: str, prefix: str = "cw
     return P.refresh_all_layers(spark, tracks, charts, prefix, at=LOAD_TIME, as_of=AS_OF, replace_columns=True)
 
 
+def refresh_from_stored_csv(spark: SparkSession, data_dir: str, prefix: str = "cw_csv_files") -> DataFrame:
+    """Both raw tables put into storage as header CSV files, then every layer refreshed from these files; the stored silver."""
+    apply_runtime_conf(spark)
+    tracks, charts = R.raw_tracks(spark, data_dir), R.raw_charts(spark, data_dir)
+    files = P.land_csv_files(spark, tracks, charts, prefix)
+    return P.refresh_from_files(spark, *files, prefix, tracks.select(*TRACK_DATA_COLUMNS).schema, charts.select(*CHART_DATA_COLUMNS).schema,
+                                at=LOAD_TIME, as_of=AS_OF)
+
+
 def load_single_chart_file(spark: SparkSession, data_dir: str, file_name: str | None = None,
                            snapshot_date: str = "2025-12-31", prefix: str = "cw_single_file") -> DataFrame:
     """One landed chart file, by default the newest, as the whole of bronze charts under a constant snapshot date."""
@@ -499,6 +548,15 @@ def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.gold_sorted(T.read_table(spark, P.gold_table(prefix)))
 
 
+def stream_song_debuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each song announced once, with its first landed chart row, while chart rows arrive."""
+    apply_runtime_conf(spark)
+    source = R.table_path(data_dir, R.RAW_CHARTS_TABLE)
+    prefix = ST.source_prefix("cw_stream_debuts", source)
+    ST.run(ST.start_song_debuts(spark, source, prefix))
+    return T.read_table(spark, ST.debuts_table(prefix), column_names(SONG_DEBUTS))
+
+
 def stream_csv_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed chart CSV lines parsed as a stream into typed rows, with a quarantine."""
     apply_runtime_conf(spark)

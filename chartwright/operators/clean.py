@@ -39,9 +39,9 @@ def typed_null(dtype: str) -> Column:
     return F.lit(None).cast(dtype)
 
 
-def drop_empty_rows(df: DataFrame) -> DataFrame:
-    """Remove rows in which every column is NULL."""
-    return df.dropna(how="all")
+def drop_empty_rows(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Remove rows in which every column, or every one of ``columns``, is NULL. NaN is a value."""
+    return df.where(~all_null(df.columns if columns is None else columns))
 
 
 def require_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:

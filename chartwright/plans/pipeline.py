@@ -10,17 +10,21 @@ a stage again with the same inputs and clock gives the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType, TimestampType
 
 from chartwright.functions import classify as C
-from chartwright.operators.joins import fits_broadcast, join_small_side
+from chartwright.operators.clean import drop_empty_rows
 from chartwright.plans import layers as L
 from chartwright.plans import quality as Q
-from chartwright.schemas import BRONZE_CHARTS, BRONZE_TRACKS, SILVER, SILVER_REJECTS, column_names
+from chartwright.schemas import (
+    BRONZE_CHARTS, BRONZE_TRACKS, CHART_DATA_COLUMNS, RAW_CHARTS, RAW_TRACKS, SILVER, SILVER_REJECTS, TRACK_DATA_COLUMNS, column_names)
 from chartwright.session import checkpoint_root
+from chartwright.sources import raw as R
 from chartwright.sources import tables as T
 
 Clock = dt.datetime | str | None
@@ -34,11 +38,6 @@ def charts_table(prefix: str) -> str:
     return T.table_name(prefix, "bronze", "charts")
 
 
-def landed_table(prefix: str) -> str:
-    """Landed chart rows with their file of origin: the record of what was loaded."""
-    return T.table_name(prefix, "bronze", "charts_landed")
-
-
 def silver_table(prefix: str) -> str:
     return T.table_name(prefix, "silver", "chart_tracks")
 
@@ -124,85 +123,131 @@ def write_silver_rejects(spark: SparkSession, raw_charts: DataFrame, raw_tracks:
     return T.read_table(spark, table, column_names(SILVER_REJECTS))
 
 
+def land_csv_files(spark: SparkSession, raw_tracks: DataFrame, raw_charts: DataFrame, prefix: str) -> tuple[str, str]:
+    """Put the raw rows into the raw layer as header CSV files; the folders of the all-time and the chart files.
+
+    A chart file holds one snapshot, and its path names the date. Each landing gets folders of its own.
+    """
+    T.create_layers(spark, prefix)
+    landing = f"{T.layer_location(spark, prefix, 'raw')}/landing_{uuid.uuid4().hex}"
+    R.write_csv(raw_tracks.select(*TRACK_DATA_COLUMNS), f"{landing}/alltime")
+    R.write_csv(raw_charts.select(*CHART_DATA_COLUMNS, "snapshot_date"), f"{landing}/charts", "snapshot_date")
+    return f"{landing}/alltime", f"{landing}/charts"
+
+
+def refresh_from_files(spark: SparkSession, tracks_path: str, charts_path: str, prefix: str,
+                       track_schema: StructType = RAW_TRACKS, chart_schema: StructType = RAW_CHARTS,
+                       at: Clock = None, as_of: str | None = None) -> DataFrame:
+    """Refresh every layer from header CSV files; returns the stored silver rows.
+
+    Chart files lie in folders named ``snapshot_date=YYYY-MM-DD``. Rows without a single value are dropped.
+    """
+    dated = StructType([*chart_schema.fields, StructField("snapshot_date", DateType())])
+    tracks = drop_empty_rows(R.read_csv(spark, tracks_path, track_schema, line_breaks=True))
+    charts = drop_empty_rows(R.read_csv(spark, charts_path, dated, line_breaks=True), chart_schema.fieldNames())
+    refresh_all_layers(spark, tracks, charts, prefix, at, as_of)
+    return T.read_table(spark, silver_table(prefix), column_names(SILVER))
+
+
 # Incremental loads.
 #
-# Landed chart rows are kept with their file name in a landed table laid out
-# by snapshot. A load merges the incoming landings into the partitions they
-# touch - rows of landings already present are replaced, never added twice -
-# and then rebuilds exactly those partitions of bronze charts, silver and
-# gold. Every step is a deterministic function of stored data and input, so
-# a repeated or resumed load leaves all tables unchanged.
+# A load takes the chart rows that landed within a time range, appends them to
+# bronze charts, and rebuilds silver and gold for the snapshots they carry. A log
+# keeps the loaded ranges, so time that is already covered is not loaded again and a
+# repeated load changes nothing. A load that stopped halfway is in the log as begun
+# only: the next one first takes back the rows it had appended, which its load time
+# tells apart.
 
-LANDING_KEY = ["file_name", "landed_at"]
-LANDED_COLUMNS = [*column_names(BRONZE_CHARTS)[:-2], "file_name", "landed_at",
-                  "snapshot_date", "ingestion_date"]
+LOAD_LOG = StructType([StructField("landed_from", LongType()), StructField("landed_before", LongType()),
+                       StructField("ingestion_date", TimestampType()), StructField("finished", BooleanType())])
 
 
-def _ensure_landed(spark: SparkSession, prefix: str) -> str:
-    table = landed_table(prefix)
-    T.create_table(spark, table, _landed_schema(), ("snapshot_date",))
-    return table
+def loads_table(prefix: str) -> str:
+    """The log of incremental loads; its ranges count microseconds since 1970 (UTC), NULL where open."""
+    return T.table_name(prefix, "bronze", "chart_loads")
 
 
-def _landed_schema() -> StructType:
-    base = {f.name: f for f in BRONZE_CHARTS.fields}
-    fields = [base["track_id"], base["rank"], base["country"], base["streams"],
-              StructField("file_name", StringType(), True), StructField("landed_at", TimestampType(), True),
-              base["snapshot_date"], base["ingestion_date"]]
-    return StructType(fields)
+def _micros(instant: str) -> int:
+    return round(dt.datetime.fromisoformat(instant).replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
 
 
-def load_landed_rows(spark: SparkSession, raw_charts: DataFrame, prefix: str, at: Clock = None,
-                     as_of: str | None = None, cutoff: str = C.CUTOFF_DATE) -> DataFrame:
-    """Load landed chart rows incrementally and rebuild only the snapshots they touch.
+def uncovered(ranges: list[tuple[float, float]], start: float, end: float) -> list[tuple[float, float]]:
+    """The parts of [start, end) that no range covers."""
+    parts = []
+    for low, high in sorted(ranges):
+        if low > start:
+            parts.append((start, min(low, end)))
+        start = max(start, high)
+    parts.append((start, end))
+    return [(low, high) for low, high in parts if low < high]
 
-    Returns the stored gold table, newest snapshot first.
+
+def _take_back(spark: SparkSession, prefix: str, load_time: dt.datetime) -> None:
+    """Remove the rows that an unfinished load has appended to bronze charts."""
+    table = charts_table(prefix)
+    charts = T.read_table(spark, table)
+    touched = [r[0] for r in charts.where(F.col("ingestion_date") == F.lit(load_time)).select("snapshot_date").distinct().collect()]   # dates
+    if touched:
+        checkpoint_root(spark)
+        kept = charts.where(F.col("snapshot_date").isin(touched) & (F.col("ingestion_date") != F.lit(load_time))).checkpoint()   # the table is both read and written
+        T.replace_partitions(kept, table, _dates(spark, touched))
+
+
+def _dates(spark: SparkSession, dates: list[dt.date]) -> DataFrame:
+    return spark.createDataFrame([(d,) for d in dates], "snapshot_date date")
+
+
+def load_landed_rows(spark: SparkSession, raw_charts: DataFrame, prefix: str, landed_from: str | None = None,
+                     landed_before: str | None = None, at: dt.datetime | None = None, as_of: str | None = None,
+                     cutoff: str = C.CUTOFF_DATE) -> DataFrame:
+    """Load the chart rows that landed in a range of time and rebuild only the snapshots they touch.
+
+    The bounds are UTC instants written ``YYYY-MM-DD HH:MM:SS``, the first included; rows
+    without a landing time belong to no range. Returns the stored gold table, newest snapshot first.
     """
-    landed = _ensure_landed(spark, prefix)
-    incoming = L.bronze_charts(raw_charts, at=at, extra=("file_name", "landed_at")).select(*LANDED_COLUMNS)
-    touched = incoming.select("snapshot_date").distinct()
-
-    # 1. Landed partitions of the touched snapshots, with the incoming landings
-    # merged in. A landing is one (file_name, landed_at) pair: a file can
-    # receive rows at several times, and a landing falls wholly in one load.
-    stored = join_small_side(T.read_table(spark, landed), touched, "snapshot_date", "left_semi")
-    landings = incoming.select(*LANDING_KEY).distinct()
-    kept = join_small_side(stored, landings, LANDING_KEY, "left_anti")
-    already = join_small_side(stored, landings, LANDING_KEY, "left_semi")
-    # A landing seen before keeps its first load time, so a rerun rewrites identical rows.
-    first_load = already.groupBy(*LANDING_KEY).agg(F.min("ingestion_date").alias("_first_load"))
-    fresh = (join_small_side(incoming, first_load, LANDING_KEY, "left")
-             .withColumn("ingestion_date", F.coalesce("_first_load", "ingestion_date"))
-             .drop("_first_load"))
-    merged = kept.select(*LANDED_COLUMNS).unionByName(fresh.select(*LANDED_COLUMNS))
-    # The merge reads the landed table it is about to replace, so it is
-    # saved first: a reliable checkpoint in the session's shared checkpoint
-    # folder, which also cuts the lineage of everything below.
-    checkpoint_root(spark)
-    staged = merged.checkpoint(eager=True)
-    T.replace_partitions(staged, landed)
-
-    # 2. Bronze charts, silver and gold for the touched snapshots only. The
-    # list of touched dates has at most one row per calendar day; it is
-    # broadcast after the usual size check.
-    touched_stored = staged.select("snapshot_date").distinct()
-    touched_side = F.broadcast(touched_stored) if fits_broadcast(touched_stored) else touched_stored.hint("merge")
-
-    def only_touched(df: DataFrame) -> DataFrame:
-        return df.join(touched_side, "snapshot_date", "left_semi")
-
-    bronze = only_touched(T.read_table(spark, landed))
-    T.replace_partitions(bronze.select(*column_names(BRONZE_CHARTS)), charts_table(prefix))
-    charts = only_touched(T.read_table(spark, charts_table(prefix)))
-    tracks = T.read_table(spark, tracks_table(prefix))
-    T.replace_partitions(L.silver(charts, tracks, cutoff=cutoff, as_of=as_of), silver_table(prefix), touched_stored)
-    silver = only_touched(T.read_table(spark, silver_table(prefix)))
-    T.replace_partitions(L.gold(silver), gold_table(prefix), touched_stored)
+    log = loads_table(prefix)
+    T.create_table(spark, log, LOAD_LOG)
+    loads = spark.table(log).collect()   # two rows per load
+    finished = {r.ingestion_date for r in loads if r.finished}
+    for load_time in {r.ingestion_date for r in loads} - finished:
+        _take_back(spark, prefix, load_time)
+    bounds = [_micros(landed_from) if landed_from else -math.inf, _micros(landed_before) if landed_before else math.inf]
+    covered = [(-math.inf if r.landed_from is None else r.landed_from, math.inf if r.landed_before is None else r.landed_before)
+               for r in loads if r.finished]
+    parts = uncovered(covered, *bounds)
+    if parts:
+        at = max([at or dt.datetime.now(), *(r.ingestion_date + dt.timedelta(microseconds=1) for r in loads)])   # no two loads share a time
+        for low, high in parts:
+            _load_range(spark, raw_charts, prefix, low, high, at, as_of, cutoff)
+            at += dt.timedelta(microseconds=1)
     return L.gold_sorted(T.read_table(spark, gold_table(prefix)))
 
 
+def _load_range(spark: SparkSession, raw_charts: DataFrame, prefix: str, low: float, high: float, at: dt.datetime,
+                as_of: str | None, cutoff: str) -> None:
+    entry = (None if low == -math.inf else int(low), None if high == math.inf else int(high), at)
+
+    def note(finished: bool) -> None:
+        T.append(spark.createDataFrame([(*entry, finished)], LOAD_LOG).coalesce(1), loads_table(prefix))
+
+    rows = raw_charts.where(F.col("landed_at").isNotNull())
+    if entry[0] is not None:
+        rows = rows.where(F.col("landed_at") >= F.timestamp_micros(F.lit(entry[0])))
+    if entry[1] is not None:
+        rows = rows.where(F.col("landed_at") < F.timestamp_micros(F.lit(entry[1])))
+    touched = [r[0] for r in rows.select("snapshot_date").distinct().collect()]   # at most one per calendar day
+    note(finished=False)
+    if touched:
+        T.append(L.bronze_charts(rows, at=at), charts_table(prefix))
+        inside, dates = F.col("snapshot_date").isin(touched), _dates(spark, touched)
+        charts, tracks = T.read_table(spark, charts_table(prefix)).where(inside), T.read_table(spark, tracks_table(prefix))
+        T.replace_partitions(L.silver(charts, tracks, cutoff=cutoff, as_of=as_of), silver_table(prefix), dates)
+        T.replace_partitions(L.gold(T.read_table(spark, silver_table(prefix)).where(inside)), gold_table(prefix), dates)
+    note(finished=True)
+
+
 def incremental_refresh(spark: SparkSession, raw_tracks: DataFrame, raw_charts: DataFrame, prefix: str,
-                        split_at: str, at: Clock = None, as_of: str | None = None) -> DataFrame:
+                        split_at: str, at: dt.datetime | None = None, as_of: str | None = None) -> DataFrame:
     """Two loads split by landing time: rows landed before ``split_at``, then the rest.
 
     ``split_at`` is a UTC instant written ``YYYY-MM-DD HH:MM:SS``. Tracks
@@ -213,9 +258,9 @@ def incremental_refresh(spark: SparkSession, raw_tracks: DataFrame, raw_charts:
     # The first load replaces whatever an earlier run, maybe of other data, has left.
     T.create_layers(spark, prefix)
     T.drop_tables(spark, prefix)
-    T.drop_table(spark, _ensure_landed(spark, prefix))
+    T.create_table(spark, loads_table(prefix), LOAD_LOG)
+    T.drop_table(spark, loads_table(prefix))
     setup_environment(spark, prefix)
     ingest_tracks(spark, raw_tracks, prefix, at)
-    cut = F.lit(f"{split_at}Z").cast("timestamp")
-    load_landed_rows(spark, raw_charts.where(F.col("landed_at") < cut), prefix, at, as_of)
-    return load_landed_rows(spark, raw_charts.where(F.col("landed_at") >= cut), prefix, at, as_of)
+    load_landed_rows(spark, raw_charts, prefix, None, split_at, at, as_of)
+    return load_landed_rows(spark, raw_charts, prefix, split_at, None, at, as_of)

@@ -8,6 +8,7 @@ columns before anything is written to them.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DoubleType,
@@ -131,6 +132,25 @@ SILVER_REJECTS = _struct(
     ("reason", StringType()),
 )
 
+# The first landed chart row of each song.
+SONG_DEBUTS = _struct(
+    ("song_title", StringType()),
+    ("artist", StringType()),
+    ("snapshot_date", DateType()),
+    ("wrapped_2025_rank", IntegerType()),
+    ("file_name", StringType()),
+    ("landed_at", TimestampType()),
+)
+
+# What each snapshot holds, in a form that can be merged over any range of snapshots.
+SNAPSHOT_REACH = _struct(
+    ("snapshot_date", DateType()),
+    ("total_tracks", LongType()),
+    ("titles", BinaryType()),
+    ("artists", BinaryType()),
+    ("countries", BinaryType()),
+)
+
 # Lines of landed CSV files that could not be bound to the fixed schema.
 CSV_QUARANTINE = _struct(
     ("file_name", StringType()),

@@ -15,12 +15,13 @@ RAW_CHARTS_TABLE = "chart_positions"
 CSV_LINES_TABLE = "landed_csv_lines"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks: bool = False) -> DataFrame:
     """Read header CSV files with a fixed schema.
 
     Cells bind to columns by position; a cell that does not parse as its
     column's type, or is missing, becomes NULL. Quoted cells may hold commas,
-    and a doubled quote inside a quoted cell reads as one quote.
+    and a doubled quote inside a quoted cell reads as one quote. With
+    ``line_breaks`` they may hold line breaks too; each file is then read by one task.
     """
     return (spark.read
             .option("header", True)
@@ -28,10 +29,32 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
             .option("quote", '"')
             .option("escape", '"')
             .option("enforceSchema", True)
+            .options(**({"multiLine": "true", "lineSep": "\n"} if line_breaks else {}))
             .schema(schema)
             .csv(path))
 
 
+# Rows in a CSV file, so that reading a file stays one task's work.
+ROWS_PER_FILE = 1_000_000
+
+
+def write_csv(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Write header CSV files that :func:`read_csv` reads back unchanged, but for empty text, which becomes NULL.
+
+    With ``partition_by``, each file holds rows of one value of that column and its path names the value.
+    """
+    writer = df.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else df.write
+    (writer.option("header", True)
+     .option("quote", '"')
+     .option("escape", '"')
+     .option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .option("lineSep", "\n")
+     .option("maxRecordsPerFile", ROWS_PER_FILE)
+     .csv(path))
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 

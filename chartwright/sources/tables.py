@@ -78,14 +78,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def layer_location(spark: SparkSession, prefix: str, layer: str) -> str:
+    """The folder that holds a layer's tables."""
+    return spark.catalog.getDatabase(database(prefix, layer)).locationUri.rstrip("/")
+
+
 def _default_location(spark: SparkSession, table: str) -> str:
     db, name = table.split(".")
     return f"{spark.catalog.getDatabase(db).locationUri.rstrip('/')}/{name}"
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's files."""
+    return next(x.data_type for x in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if x.col_name == "Location")
+
+
 def storage_id(spark: SparkSession, table: str) -> str:
     """An id that lies as an empty hidden file beside a table's data, made on first use."""
-    location = next(x.data_type for x in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect() if x.col_name == "Location")
+    location = table_location(spark, table)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     store = path(location).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = store.globStatus(path(f"{location}/_storage_id_*"))

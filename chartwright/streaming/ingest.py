@@ -28,7 +28,9 @@ from pyspark.sql.types import StructType
 
 from chartwright.plans import layers as L
 from chartwright.plans import pipeline as P
-from chartwright.schemas import BRONZE_CHARTS, CSV_QUARANTINE, GOLD, SILVER
+from chartwright.plans.catalog import SONG_KEY
+from chartwright.plans.songs import song_debuts, song_keys
+from chartwright.schemas import BRONZE_CHARTS, CSV_QUARANTINE, GOLD, SILVER, SONG_DEBUTS
 from chartwright.session import checkpoint_root
 from chartwright.sources import csv_lines as CL
 from chartwright.sources import tables as T
@@ -92,17 +94,24 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+# The table that each append query feeds. A session remembers a table's files, so it has to look again after a run.
+_FED_TABLES: dict[str, str] = {}
+
+
 def append_to_table(rows: DataFrame, table: str, checkpoint: str, partition_by: tuple[str, ...] = (),
                     available_now: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Append a stream to a catalog table through the exactly-once file sink.
+    """Append a stream to the files of a catalog table through the exactly-once file sink.
 
-    The layout follows the table as the catalog knows it; a folder kept by
-    the sink is laid out by ``partition_by`` on disk either way.
+    The layout is always ``partition_by``, whatever the catalog knows of it: a later
+    session without a metastore finds the table's folder but not its partitioning,
+    and rows written elsewhere in the folder would never be read.
     """
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if partition_by and T.partition_columns(rows.sparkSession, table):
+    if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return _trigger(writer, available_now, interval).toTable(table)
+    query = _trigger(writer, available_now, interval).start(T.table_location(rows.sparkSession, table))
+    _FED_TABLES[query.id] = table
+    return query
 
 
 def start_chart_ingest(spark: SparkSession, source: str, prefix: str, available_now: bool = True,
@@ -158,6 +167,32 @@ def start_gold(spark: SparkSession, source: str, prefix: str, as_of: str | None
     return _trigger(writer, available_now, None).start()
 
 
+def debuts_table(prefix: str) -> str:
+    return T.table_name(prefix, "silver", "song_debuts")
+
+
+def start_song_debuts(spark: SparkSession, source: str, prefix: str, available_now: bool = True,
+                      max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
+    """Announce each song once, with its first landed chart row.
+
+    The table of announced songs is the stream's memory: a batch adds only songs
+    that are not in it. So a batch that is run again after a failure adds nothing twice.
+    """
+    T.create_layers(spark, prefix)
+    table = debuts_table(prefix)
+    T.create_table(spark, table, SONG_DEBUTS)
+
+    def announce(batch: DataFrame, _batch_id: int) -> None:
+        known = song_keys(batch.sparkSession.table(table).select("song_title", "artist")).select(*SONG_KEY)
+        T.append(song_debuts(batch).join(known, list(SONG_KEY), "left_anti").drop(*SONG_KEY), table)
+
+    writer = (read_landed(spark, source, max_files_per_trigger=max_files_per_trigger).writeStream
+              .option("checkpointLocation", checkpoint_dir(spark, prefix, "song_debuts", table)).foreachBatch(announce))
+    query = _trigger(writer, available_now, None).start()
+    _FED_TABLES[query.id] = table
+    return query
+
+
 def start_csv_lines(spark: SparkSession, source: str, prefix: str, available_now: bool = True,
                     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                     ) -> tuple[StreamingQuery, StreamingQuery]:
@@ -185,3 +220,5 @@ def run(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+        if q.id in _FED_TABLES:
+            SparkSession.active().catalog.refreshTable(_FED_TABLES[q.id])

@@ -147,10 +147,54 @@ def test_incremental_equals_full_and_rerun_is_noop(spark, small_dir):
     full = rows_of(L.gold_sorted(L.gold(jobs.silver_rows(spark, small_dir))))
     assert_same_rows(first, full, ordered=True)
     silver_before = sorted(rows_of(spark.table(P.silver_table(prefix))), key=repr)
-    late = charts.where(F.col("landed_at") >= F.lit("2026-01-01 00:00:00").cast("timestamp"))
-    again = rows_of(P.load_landed_rows(spark, late, prefix, as_of="2026-01-10"))
+    bronze = sorted(rows_of(spark.table(P.charts_table(prefix))), key=repr)
+    assert len(bronze) == charts.count()
+    again = rows_of(P.load_landed_rows(spark, charts, prefix, "2026-01-01 00:00:00", as_of="2026-01-10"))
     assert again == first
     assert sorted(rows_of(spark.table(P.silver_table(prefix))), key=repr) == silver_before
+    assert sorted(rows_of(spark.table(P.charts_table(prefix))), key=repr) == bronze
+
+
+def test_second_load_appends_and_leaves_other_snapshots(spark, small_dir):
+    prefix = "t_incremental_files"
+    tracks, charts = R.raw_tracks(spark, small_dir), R.raw_charts(spark, small_dir)
+    P.setup_environment(spark, prefix)
+    P.ingest_tracks(spark, tracks, prefix)
+    P.load_landed_rows(spark, charts, prefix, None, "2026-01-01 00:00:00", as_of="2026-01-10")
+
+    def files(table):
+        return set(spark.table(table).inputFiles())
+
+    before = {t: files(t) for t in (P.charts_table(prefix), P.silver_table(prefix))}
+    late = {str(r[0]) for r in charts.where("landed_at >= timestamp'2026-01-01 00:00:00'").select("snapshot_date").distinct().collect()}
+    P.load_landed_rows(spark, charts, prefix, "2025-12-01 00:00:00", as_of="2026-01-10")     # the overlap is loaded once
+    assert before[P.charts_table(prefix)] < files(P.charts_table(prefix))
+    untouched = {f for f in before[P.silver_table(prefix)] if not any(f"snapshot_date={d}" in f for d in late)}
+    assert untouched and untouched <= files(P.silver_table(prefix))
+    assert spark.table(P.charts_table(prefix)).count() == charts.count()
+
+
+def test_load_that_stopped_halfway_is_taken_back(spark, small_dir, monkeypatch):
+    prefix = "t_incremental_stop"
+    charts = R.raw_charts(spark, small_dir)
+    P.setup_environment(spark, prefix)
+    P.ingest_tracks(spark, R.raw_tracks(spark, small_dir), prefix)
+    P.load_landed_rows(spark, charts, prefix, None, "2024-01-01 00:00:00", as_of="2026-01-10")
+    with monkeypatch.context() as m:
+        m.setattr(P.L, "silver", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            P.load_landed_rows(spark, charts, prefix, "2024-01-01 00:00:00", as_of="2026-01-10")
+    assert spark.table(P.charts_table(prefix)).count() == charts.count()      # appended, but not through
+    got = rows_of(P.load_landed_rows(spark, charts, prefix, as_of="2026-01-10"))
+    assert spark.table(P.charts_table(prefix)).count() == charts.count()
+    assert_same_rows(got, rows_of(L.gold_sorted(L.gold(jobs.silver_rows(spark, small_dir)))), ordered=True)
+
+
+@pytest.mark.parametrize("ranges, want", [
+    ([], [(2, 9)]), ([(0, 10)], []), ([(4, 5)], [(2, 4), (5, 9)]), ([(0, 3), (8, 20)], [(3, 8)]), ([(3, 6), (4, 5)], [(2, 3), (6, 9)]), ([(9, 12)], [(2, 9)]),
+])
+def test_uncovered_ranges(ranges, want):
+    assert P.uncovered(ranges, 2, 9) == want
 
 
 def test_layers_create_and_drop(spark):
