@@ -33,7 +33,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartwright.llm.storage import new_folder, stored
+from chartwright.sources.scratch import new_folder, stored
 
 BLOCK_CAPTURES = 500
 BLOCK_BYTES = 8 << 20          # payload bytes after which a block ends early
