@@ -5,12 +5,16 @@ of the address. Each task writes one archive in that order, every record
 compressed on its own, beside compressed index blocks of up to
 :data:`BLOCK_CAPTURES` sorted entries. A sparse directory names each block's
 first and last key, its place, and the range of the archive that it covers. A
-lookup searches the directory, then the block, and reads one record; reading all
-goes block by block, each with one range of the archive.
+lookup searches the directory, whose files hold one range of keys each, then the
+block, and reads one record; reading all goes block by block, each with one range
+of the archive.
 
 Pages with equal payloads are stored once: the smallest page id has the response,
-the others are revisits that refer to it. Null payloads count as empty, and a
-null address as an empty one. Pages without an id never become the original.
+the others are revisits that refer to it. Which page is which follows from rows of
+ids and digests alone. These decisions are sorted in between the pages, right before
+the one that they concern, so that each payload is shuffled once. Null payloads count
+as empty, and a null address as an empty one. Pages without an id never become the
+original.
 
 Archives go to the shared folder under names of their own, and only the files of
 tasks that succeeded are listed in the directory.
@@ -26,6 +30,8 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -53,21 +59,33 @@ def capture_key(url: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), ","), F.lit(")"), rest)
 
 
+# How Arrow calls the stores that Spark knows under other names.
+_STORES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "file:///dbfs/"}
+
+
+def address(path: str) -> str:
+    """The address of a Spark path, which may be a plain local one."""
+    for ours, theirs in _STORES.items():
+        if path.startswith(ours):
+            return theirs + path[len(ours):].lstrip("/")
+    return path if re.match(r"[a-z0-9]+:/", path) else f"file://{path}"
+
+
 def file_system(path: str) -> tuple[FileSystem, str]:
-    """The store of a path, which may be a plain local one."""
-    return FileSystem.from_uri(path if re.match(r"[a-z0-9]+:/", path) else f"file://{path}")
+    """The store of a path and the place in it."""
+    return FileSystem.from_uri(address(path))
 
 
 def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, original: int | None, captured: str = CAPTURED) -> bytes:
-    """One WARC record; a revisit keeps the headers of the answer and leaves out its payload."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: bytes, original: int | None, captured: str = CAPTURED) -> bytes:
+    """One WARC record with the payload's SHA-1 digest; a revisit keeps the headers of the answer and leaves out its payload."""
     answer = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     head = ["WARC/1.1", f"WARC-Type: {'response' if original is None else 'revisit'}", f"WARC-Record-ID: <urn:page:{page_id}>",
             f"WARC-Date: {captured}", f"WARC-Target-URI: {quote(url or 'about:blank', safe=chr(37) + '/:?#[]@!$&()*+,;=~')}",
-            f"WARC-Payload-Digest: sha1:{sha1_base32(payload)}", "Content-Type: application/http;msgtype=response"]
+            f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}", "Content-Type: application/http;msgtype=response"]
     if original is not None:
         head += [f"WARC-Refers-To: <urn:page:{original}>", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
         payload = b""
@@ -95,6 +113,7 @@ def _writer(folder: str):
         entries: list[list] = []
         archive = index = None
         at = index_at = began = waiting = 0
+        page, originals = None, {}       # the page that the last decisions concern, and the original of each payload
 
         def close_block() -> None:
             nonlocal index_at, began, waiting
@@ -107,11 +126,17 @@ def _writer(folder: str):
             entries.clear()
 
         for batch in batches:
-            for key, page_id, url, payload, original in zip(*(x.to_pylist() for x in batch.columns)):
+            for key, page_id, url, payload, digest, original in zip(*(x.to_pylist() for x in batch.columns)):
+                if page != (key, page_id):
+                    page, originals = (key, page_id), {}
+                if payload is None:
+                    originals[digest] = original
+                    continue
+                digest = hashlib.sha1(payload).digest()
                 if archive is None:
                     store.create_dir(place, recursive=True)
                     archive, index = (store.open_output_stream(f"{place}/{name}.{x}.gz", compression=None) for x in ("warc", "cdx"))
-                packed = gzip.compress(record(page_id, url, payload, original), 1, mtime=0)
+                packed = gzip.compress(record(page_id, url, payload, digest, originals.get(digest)), 1, mtime=0)
                 archive.write(packed)
                 entries.append([key, page_id, url, at, len(packed)])
                 at, waiting = at + len(packed), waiting + len(payload)
@@ -130,16 +155,18 @@ def _writer(folder: str):
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", payload: str = "html") -> DataFrame:
     """Write all pages into archives in ``folder`` and return the directory of their index blocks."""
-    rows = pages.select(F.col(key).cast("long").alias("page_id"), F.col(url).alias("url"),
-                        F.encode(F.coalesce(F.col(payload), F.lit("")), "utf-8").alias("payload"))
-    rows = rows.withColumn("digest", F.sha1("payload"))
-    shared = (rows.filter(F.octet_length("payload") >= LEAST_PAYLOAD).groupBy("digest")
+    text = F.encode(F.coalesce(F.col(payload), F.lit("")), "utf-8")
+    rows = pages.select(capture_key(F.col(url)).alias("key"), F.col(key).cast("long").alias("page_id"), F.col(url).alias("url"), text.alias("payload"))
+    narrow = stored(rows.select("key", "page_id", F.unhex(F.sha1("payload")).alias("digest"), F.octet_length("payload").alias("size")), "payload-digests")
+    shared = (narrow.filter(F.col("size") >= LEAST_PAYLOAD).groupBy("digest")
               .agg(F.min("page_id").alias("original"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
-    size = rows.agg(F.sum(F.octet_length("payload"))).first()[0] or 0
-    ordered = (rows.join(shared, "digest", "left")
-               .select(capture_key(F.col("url")).alias("key"), "page_id", "url", "payload",
-                       F.when(F.col("page_id") > F.col("original"), F.col("original")).alias("original"))
-               .repartitionByRange(max(1, -(-size // PARTITION_BYTES)), "key", "page_id").sortWithinPartitions("key", "page_id"))
+    none = F.lit(None)
+    revisits = (narrow.join(shared, "digest").filter("page_id > original")
+                .select("key", "page_id", none.cast("string").alias("url"), none.cast("binary").alias("payload"), "digest", "original"))
+    size = narrow.agg(F.sum("size")).first()[0] or 0
+    ordered = (rows.select("*", none.cast("binary").alias("digest"), none.cast("long").alias("original")).unionByName(revisits)
+               .repartitionByRange(max(1, -(-size // PARTITION_BYTES)), "key", "page_id")
+               .sortWithinPartitions("key", "page_id", F.col("digest").isNull()))
     return stored(ordered.mapInArrow(_writer(folder), _DIRECTORY), "captures")
 
 
@@ -196,7 +223,8 @@ def look_up(directory: DataFrame, folder: str, urls: Sequence[str]) -> DataFrame
                 yield _record_batch([{"page_id": page_id, "url": url} | parse_record(gzip.decompress(_fetch(store, f"{place}/{block['archive']}", at, length)))
                                      for _, page_id, url, at, length in found])
 
-    held = F.exists(F.array(*map(F.lit, keys)), lambda k: k.between(F.col("first_key"), F.col("last_key"))) if keys else F.lit(False)
+    # Plain comparisons reach the directory's files, which are passed over by their own least and greatest keys.
+    held = reduce(or_, [(F.col("first_key") <= k) & (F.col("last_key") >= k) for k in keys], F.lit(False))
     return directory.filter(held).mapInArrow(read, _RECORD)
 
 
