@@ -1,4 +1,4 @@
-"""Keep or drop the rows whose key stands in a list, without shuffling the other rows.
+"""Keep, drop or complete the rows whose key stands in a list, without shuffling the other rows.
 
 A list of keys may be too long to broadcast, while a join by shuffle would move the
 whole text of every row. So a bitmap of the keys' hashes, of bounded size, goes to all
@@ -48,3 +48,16 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     marked = _marked(rows, keys, key)
     listed = F.coalesce(F.col(_MARK), F.lit(0)) == 1
     return marked.filter(~listed).drop(_MARK).unionByName(marked.filter(listed).drop(_MARK).join(keys, key, "left_anti"))
+
+
+def with_details(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """All rows with the other columns of ``details``, which has one row per key; null where the key has none.
+
+    Neither frame may hold columns named like those of the other, but for the key.
+    """
+    details = stored(details, "details")
+    marked = _marked(rows, details.select(key), key)
+    listed = F.coalesce(F.col(_MARK), F.lit(0)) == 1
+    none = [F.lit(None).cast(kind).alias(name) for name, kind in details.dtypes if name != key]
+    return (marked.filter(~listed).select(*rows.columns, *none)
+            .unionByName(marked.filter(listed).drop(_MARK).join(details, key, "left")))

@@ -8,8 +8,8 @@ the first place), so no text leaves the corpus altogether.
 
 Lines are compared without the blanks around them, by 96 bits of hashes. Every
 line that holds a word counts, however short; blank lines stay. A null site
-counts as no site, a null text stays null, and rows that share a key are edited
-alike.
+counts as no site and a null text stays null. Rows that share a key and a text are
+edited alike.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from chartwright.llm.key_lists import with_details
 from chartwright.sources.scratch import stored
 
 MIN_SITES = 10
@@ -28,13 +29,17 @@ LOG_REGISTERS = 12    # HyperLogLog registers, as a power of two
 _LINE = ("_h1", "_h2")
 
 
-def _lines(docs: DataFrame, key: str, text: str, site: str) -> DataFrame:
-    """One row per line that can be boilerplate: two hashes, site, key and place."""
-    lines = docs.select(F.col(key).alias("_key"), F.col(site).cast("string").alias("_site"),
+def _lines(docs: DataFrame, key: str, text: str, site: str, origins: DataFrame | None) -> DataFrame:
+    """One row per line that can be boilerplate: two hashes, site, place, and the key and text that it belongs to."""
+    lines = docs.select(F.col(key).alias("_id"), F.xxhash64(text).alias("_text"), F.col(site).cast("string").alias("_site"),
                         F.posexplode(F.split(text, "\n")).alias("_place", "_line"))
     clean = F.trim(F.col("_line"))
-    return lines.filter(F.col("_line").rlike(r"\S")).select(
-        F.xxhash64(clean).alias("_h1"), F.hash(clean).alias("_h2"), "_site", "_key", "_place")
+    lines = lines.filter(F.col("_line").rlike(r"\S")).select(
+        F.xxhash64(clean).alias("_h1"), F.hash(clean).alias("_h2"), "_site", "_id", "_text", "_place")
+    if origins is not None:
+        lines = with_details(lines, origins.select(F.col(key).alias("_id"), F.struct(F.col(site).cast("string").alias("site")).alias("_origin")), "_id")
+        lines = lines.withColumn("_site", F.when(F.col("_origin").isNull(), F.col("_site")).otherwise(F.col("_origin.site")))
+    return stored(lines.select(*_LINE, "_site", F.struct("_id", "_text").alias("_key"), "_place"), "lines")
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -65,17 +70,19 @@ def _without(text: pd.Series, places: pd.Series) -> pd.Series:
 
 
 def drop_widespread_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source",
-                          min_sites: int = MIN_SITES) -> DataFrame:
-    """All rows and columns, boilerplate lines cut from the text, plus ``n_removed_lines``."""
-    lines = _lines(docs, key, text, site)
-    boilerplate = widespread_lines(lines, min_sites)
-    gone = (lines.join(boilerplate, list(_LINE))
-            .filter(~(F.col("_key").eqNullSafe(F.col("_first._key")) & (F.col("_place") == F.col("_first._place"))))
-            .groupBy(F.col("_key").alias("_owner")).agg(F.collect_set("_place").alias("_gone")))
+                          min_sites: int = MIN_SITES, origins: DataFrame | None = None) -> DataFrame:
+    """All rows and columns, boilerplate lines cut from the text, plus ``n_removed_lines``.
+
+    ``origins`` may name another site for some keys, in columns named like those of ``docs``, such as the
+    site that a copy was taken from.
+    """
+    lines = _lines(docs, key, text, site, origins)
+    gone = (lines.join(widespread_lines(lines, min_sites), list(_LINE))
+            .filter((F.col("_key") != F.col("_first._key")) | (F.col("_place") != F.col("_first._place")))
+            .groupBy("_key").agg(F.collect_set("_place").alias("_gone")))
+    whole = docs.select(F.struct("*").alias("_row"), F.struct(F.col(key).alias("_id"), F.xxhash64(text).alias("_text")).alias("_key"))
     cut = F.pandas_udf(_without, StringType())
-    edited: Column = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(
-        cut(F.when(F.col("_gone").isNotNull(), F.col(text)), F.col("_gone")))
-    return (docs.join(gone, F.col(key).eqNullSafe(F.col("_owner")), "left")
-            .withColumn(text, edited)
-            .withColumn("n_removed_lines", F.coalesce(F.size("_gone"), F.lit(0)).cast("long"))
-            .drop("_owner", "_gone"))
+    found, old = F.col("_gone").isNotNull(), F.col("_row")[text]
+    edited: Column = F.when(found, cut(F.when(found, old), F.col("_gone"))).otherwise(old)
+    kept = [edited.alias(c) if c == text else F.col("_row")[c].alias(c) for c in docs.columns if c != "n_removed_lines"]
+    return with_details(whole, gone, "_key").select(*kept, F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_removed_lines"))

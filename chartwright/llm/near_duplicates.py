@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.operators.components import connected_components
-from chartwright.llm.key_lists import with_keys
+from chartwright.llm.key_lists import with_keys, without_keys
 from chartwright.sources.scratch import stored
 
 SHINGLE = 5
@@ -212,6 +212,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """The rows whose key is that of their class, so one document of each group stays."""
-    kept = near_duplicates(docs, key, text, threshold).filter(F.col(key) == F.col("class_id")).select(key).distinct()
-    return docs.join(kept, key, "left_semi")
+    """The rows whose key is that of their class, so one document of each group stays; rows without a key stay too."""
+    classes = near_duplicates(docs, key, text, threshold)
+    copies = classes.groupBy(key).agg(F.max(F.col(key) == F.col("class_id")).alias("first")).filter("not first").select(key)
+    return without_keys(docs, copies, key)
