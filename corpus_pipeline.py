@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartwright.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules, token_counts
-from chartwright.sources.scratch import stored
+from chartwright.sources.scratch import new_folder, temporary_tables
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -18,12 +18,11 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return quality_rules.keep_good(docs)
 
 
-def with_origin(docs: DataFrame) -> DataFrame:
-    """Adds ``_origin``: the site of the first document that a document is a near copy of, or its own."""
-    classes = near_duplicates.near_duplicates(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.min("class_id").alias("_class"))
-    sites = docs.groupBy(F.col("doc_id").alias("_class")).agg(F.min("source").alias("_first_site"))
-    copies = classes.filter("doc_id <> _class").join(sites, "_class").select("doc_id", "_first_site")
-    return docs.join(copies, "doc_id", "left").withColumn("_origin", F.coalesce("_first_site", "source")).drop("_first_site")
+def origins(docs: DataFrame) -> DataFrame:
+    """For each near copy, the site of the first document that it is a copy of, as (doc_id, source)."""
+    classes = near_duplicates.near_duplicates(docs.select("doc_id", "text")).groupBy("doc_id").agg(F.min("class_id").alias("first"))
+    sites = docs.groupBy(F.col("doc_id").alias("first")).agg(F.min("source").alias("source"))
+    return classes.filter("doc_id <> first").join(sites, "first").select("doc_id", "source")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +32,10 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     sites would make boilerplate of its own lines, and what is left of each
     copy would no longer resemble the others.
     """
-    edited = line_dedup.drop_widespread_lines(stored(with_origin(docs), "origins"), site="_origin")
-    changed = edited.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
-    return changed.select(docs.columns)
+    edited = line_dedup.drop_widespread_lines(docs, origins=origins(docs))
+    if "n_chars" in docs.columns:
+        edited = edited.withColumn("n_chars", F.when(F.col("n_removed_lines") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
+    return edited.select(docs.columns)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,8 +63,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder of tables."""
+    """All stages over the documents of a folder of tables; what a stage stored goes once the next one has ended."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), "corpus")
+    with temporary_tables(spark) as clear:
+        for _, stage in STAGES:
+            path = new_folder(spark, "corpus")
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+            clear(path)
     return docs
