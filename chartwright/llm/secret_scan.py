@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 from re import _constants as op
 from re import _parser as regex_parser
 
@@ -74,7 +75,8 @@ def mandatory_literals(pattern: str) -> list[set[str]]:
                 part = None if None in branches else set().union(*branches)
             elif kind is op.MAX_REPEAT and value[1] <= 5:
                 inner = walk(value[2], False)
-                part = None if inner is None else {x * n for x in inner for n in range(value[0], value[1] + 1)}
+                few = inner is not None and len(inner) ** value[1] <= MAX_LITERALS
+                part = {"".join(x) for n in range(value[0], value[1] + 1) for x in product(inner, repeat=n)} if few else None
             if part is not None and len(run) * len(part) <= MAX_LITERALS:
                 run = {a + b for a in run for b in part}
             elif at_top:
