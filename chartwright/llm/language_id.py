@@ -7,8 +7,9 @@ text add up; the best language wins, and its share is the posterior
 probability at equal priors.
 
 Training counts words in a bounded sample: at most about ``docs_per_language``
-whole texts of each language, and the most frequent ``table_size`` words and
-n-grams. The model is a table of fixed size, whatever the corpus holds. A term
+whole texts of each language, and the ``table_size`` most frequent words and
+n-grams of each. So the model grows with the number of languages, not with the
+corpus, and a language with little text keeps its words beside large ones. A term
 that a language lacks scores no better there than in the language with the most
 text, so little training text is no advantage. Languages without a word in the
 sample are left out.
@@ -26,13 +27,13 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 LONGEST = 5
 DOCS_PER_LANGUAGE = 2000
-TABLE_SIZE = 60_000
+TABLE_SIZE = 15_000      # words, and as many n-grams, of each language
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -46,12 +47,14 @@ class LanguageModel:
 
 
 def _log_frequencies(counts: DataFrame, languages: list[str], table_size: int) -> tuple[dict[str, int], np.ndarray]:
-    """The ``table_size`` most frequent terms, each with a smoothed log frequency per language."""
+    """The ``table_size`` most frequent terms of each language, with a smoothed log frequency in all of them."""
     totals = {x["lang"]: x["n"] for x in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     added = 0.1 * counts.select("term").distinct().count()
     lacking = math.log(0.1 / (max(totals.values(), default=0) + added + 1e-9))
-    top = (counts.groupBy("term").agg(F.sum("n").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
-           .orderBy(F.desc("all"), "term").limit(table_size).collect())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "term"))
+    top = (counts.withColumn("place", place).groupBy("term")
+           .agg(F.min("place").alias("place"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by"))
+           .filter(F.col("place") <= table_size).orderBy("term").collect())
     rows = [[math.log((x["by"][lang] + 0.1) / (totals[lang] + added)) if lang in x["by"] else lacking for lang in languages] for x in top]
     return {x["term"]: i for i, x in enumerate(top)}, np.array(rows, dtype=np.float32).reshape(len(top), len(languages))
 
@@ -113,7 +116,7 @@ def score(model: LanguageModel, text: str | None) -> tuple[str, float]:
 
 def identify(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row: its key, ``lang_pred`` and ``score`` between 0 and 1."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.grams))   # at most twice TABLE_SIZE entries
+    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.grams))   # at most twice TABLE_SIZE entries a language
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
