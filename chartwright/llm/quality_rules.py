@@ -134,19 +134,24 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule], text: str = "text", samp
     """The rules by measured rejections per second, best first.
 
     About ``sample_rows`` rows are drawn evenly from the input and each rule
-    runs over them alone; an empty input leaves the order as given.
+    runs over them alone. A first run compiles the rule; the second one is
+    timed, less the time of a rule that looks at nothing. An empty input leaves
+    the order as given.
     """
     total = docs.count()
     if not total:
         return list(rules)
     sample = docs.select(F.col(text).alias("t")).sample(min(1.0, sample_rows / total), seed=7).persist()
     try:
-        rows = max(1, sample.count())
-        worth = []
-        for rule in rules:
+        def measure(condition: Column) -> tuple[int, float]:
+            job = sample.select(F.count_if(condition))
+            job.first()
             began = time.perf_counter()
-            rejected = sample.select(F.count_if(~verdict([rule], F.col("t")))).first()[0]
-            worth.append((rejected / rows) / max(time.perf_counter() - began, 1e-6))
+            return job.first()[0], time.perf_counter() - began
+
+        _, overhead = measure(F.col("t") == "")
+        measured = [measure(~verdict([rule], F.col("t"))) for rule in rules]
+        worth = [rejected / max(seconds - overhead, 1e-3) for rejected, seconds in measured]
     finally:
         sample.unpersist()
     return [rule for _, rule in sorted(zip(worth, rules), key=lambda x: -x[0])]
