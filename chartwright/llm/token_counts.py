@@ -64,6 +64,11 @@ def _starts(encoding: tiktoken.Encoding, text: str) -> tuple[np.ndarray, np.ndar
     return np.array(tokens, dtype=np.int64), np.cumsum(sizes) - sizes
 
 
+def _is_boundary(before: str, after: str) -> bool:
+    """Whether a piece always begins between two characters: no piece goes on from a letter to anything else, or into a blank."""
+    return before.isalpha() and not after.isalpha() or after.isspace() and not before.isspace()
+
+
 def _splice(text: str, begin: int, end: int, left: tuple, left_at: int, right: tuple) -> tuple[int, int] | None:
     """Token positions in ``left`` and ``right`` of their first common stable boundary in text[begin:end].
 
@@ -72,7 +77,7 @@ def _splice(text: str, begin: int, end: int, left: tuple, left_at: int, right: t
     shift = len(text[left_at:begin].encode())
     safe = shift + len(text[begin:end - SAFE_TAIL].encode())
     for place in range(begin + 1, end - SAFE_TAIL):
-        if text[place].isspace() and not text[place - 1].isspace():
+        if _is_boundary(text[place - 1], text[place]):
             byte = len(text[begin:place].encode())
             i, j = int(np.searchsorted(left[1], shift + byte)), int(np.searchsorted(right[1], byte))
             n = int(np.searchsorted(left[1], safe)) - i
