@@ -162,6 +162,11 @@ def release_year_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.release_year_streams(silver_rows(spark, data_dir))
 
 
+def category_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every category split of the dashboard, from one pass over silver."""
+    return D.category_splits(silver_rows(spark, data_dir))
+
+
 def danceability_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver rows per danceability class."""
     return D.danceability_split(silver_rows(spark, data_dir))
@@ -387,6 +392,12 @@ def chart_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return SO.chart_streaks(R.raw_charts(spark, data_dir))
 
 
+def artist_concurrent_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most songs that each artist had on the charts at once, and when."""
+    apply_runtime_conf(spark)
+    return SO.concurrent_songs(R.raw_charts(spark, data_dir))
+
+
 def match_chart_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-time track of every charted song, found despite typos and title suffixes."""
     apply_runtime_conf(spark)

@@ -10,6 +10,8 @@ phase, so a hot artist or country costs one row per task in the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -182,6 +184,23 @@ def release_year_streams(silver: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("tracks"), X.exact_sum("streams").alias("total_streams"))
 
 
+# The silver columns whose values the dashboard splits rows by.
+SPLITS = ("explicit", "popularity_category", "market_type", "track_duration_type", "country")
+
+
+def category_splits(silver: DataFrame, columns: Sequence[str] = SPLITS) -> DataFrame:
+    """Rows, mean and greatest streams per value of each category column, all from one pass over silver.
+
+    Each row counts once in every split. Partial aggregation leaves one row per
+    task and value, so the copies that grouping sets make never reach the shuffle.
+    """
+    rows = silver.select(*[F.col(c).cast("string").alias(c) for c in columns], "streams")
+    splits = rows.groupingSets([[c] for c in columns], *columns).agg(
+        F.coalesce(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in columns]).alias("split"), F.count(F.lit(1)).alias("tracks"),
+        X.exact_mean("streams").alias("avg_streams"), F.max("streams").alias("max_streams"))
+    return splits.select("split", F.coalesce(*columns).alias("category"), "tracks", "avg_streams", "max_streams")
+
+
 def danceability_split(silver: DataFrame) -> DataFrame:
     return silver.groupBy("track_duration_type").agg(F.count(F.lit(1)).alias("tracks"))
 
@@ -304,6 +323,10 @@ RELEASE_YEAR_STREAMS_SQL = over_silver_sql(f"""
 SELECT release_date, COUNT(*) AS tracks, {X.sum_sql("streams")} AS total_streams FROM silver GROUP BY release_date
 """)
 
+CATEGORY_SPLITS_SQL = over_silver_sql(" UNION ALL ".join(f"""
+SELECT '{c}' AS split, CAST({c} AS VARCHAR) AS category, COUNT(*) AS tracks, {X.mean_sql("streams")} AS avg_streams, MAX(streams) AS max_streams
+FROM silver GROUP BY {c}""" for c in SPLITS))
+
 DANCEABILITY_SPLIT_SQL = over_silver_sql("""
 SELECT track_duration_type, COUNT(*) AS tracks FROM silver GROUP BY track_duration_type
 """)

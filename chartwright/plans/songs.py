@@ -1,4 +1,4 @@
-"""Songs over time: unbroken chart runs, yearly rankings and first appearances.
+"""Songs over time: unbroken chart runs, yearly rankings, songs charting at once and first appearances.
 
 A song is a title and an artist, compared without white space at either end and
 without regard to case.
@@ -43,6 +43,20 @@ def chart_streaks(charts: DataFrame) -> DataFrame:
         "first_snapshot", "last_snapshot", "snapshots", "best_rank", (F.col("start") - F.lag("end").over(in_order) - 1).cast("int").alias("missed_before"))
 
 
+def concurrent_songs(charts: DataFrame) -> DataFrame:
+    """Per artist as credited: the most different songs on the charts at once, and the first snapshot with that many.
+
+    Rows are reduced to songs per snapshot, then to counts per snapshot, so an
+    artist with a large share of all rows sends few of them on.
+    """
+    artist = SONG_KEY[1]
+    songs = named_songs(ranked_rows(charts)).groupBy(*SONG_KEY, "snapshot_date").agg(F.max("artist").alias("artist"))
+    held = songs.groupBy(artist, "snapshot_date").agg(F.max("artist").alias("artist"), F.count(F.lit(1)).alias("songs"))
+    peak = F.max(F.struct("songs", (-F.unix_date("snapshot_date")).alias("day")))
+    return (held.groupBy(artist).agg(F.max("artist").alias("artist"), F.count(F.lit(1)).alias("snapshots"), peak.alias("peak"))
+            .select("artist", "snapshots", F.col("peak.songs").alias("most_songs"), F.date_from_unix_date(-F.col("peak.day")).alias("first_reached")))
+
+
 def yearly_ranking(charts: DataFrame, places: int = YEARLY_PLACES) -> DataFrame:
     """The songs with the most streams in each calendar year, in the columns of a yearly chart file.
 

@@ -35,6 +35,7 @@ CASES = [
     (jobs.country_stream_totals, D.COUNTRY_STREAM_TOTALS_SQL, False),
     (jobs.release_year_streams, D.RELEASE_YEAR_STREAMS_SQL, False),
     (jobs.danceability_split, D.DANCEABILITY_SPLIT_SQL, False),
+    (jobs.category_splits, D.CATEGORY_SPLITS_SQL, False),
     (jobs.energy_danceability_grid, D.ENERGY_DANCEABILITY_GRID_SQL, False),
 ]
 

@@ -63,6 +63,21 @@ def test_streaks(spark, folder, charts):
     assert len(want) > 50 and sorted(map(repr, got)) == sorted(map(repr, want))
 
 
+def test_songs_charting_at_once(spark, folder, charts):
+    held, names = defaultdict(lambda: defaultdict(set)), defaultdict(str)
+    for r in _named(charts):
+        if r.wrapped_2025_rank is not None:
+            title, artist = _key(r)
+            held[artist][r.snapshot_date].add(title)
+            names[artist] = max(names[artist], r.artist.strip())
+    want = set()
+    for artist, by_date in held.items():
+        most = max(map(len, by_date.values()))
+        want.add((names[artist], len(by_date), most, min(d for d, x in by_date.items() if len(x) == most)))
+    assert {tuple(r) for r in jobs.artist_concurrent_songs(spark, folder).collect()} == want
+    assert len(want) > 10 and max(x[2] for x in want) > 1
+
+
 def test_yearly_ranking(spark, folder, charts):
     data = RAW_CHARTS.fieldNames()
     unique = {repr([r[c] for c in data] + [r.snapshot_date]): r for r in charts}
