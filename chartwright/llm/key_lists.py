@@ -5,6 +5,9 @@ whole text of every row. So a bitmap of the keys' hashes, of bounded size, goes
 tasks first. Rows that it rules out are settled where they are; only the others, the
 listed rows and a few that share a hash, meet the list itself. The longer the list,
 the more rows share a hash: the bitmap then saves less, but the result stays exact.
+
+The list is met by inner and outer joins. Spark would move a semi or anti join to
+before the bitmap, and so shuffle every row.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwright.operators.joins import join_large_sides
 from chartwright.sources.scratch import stored
 
 MOST_BITS = 2**23      # 1 MB, sent as at most 131,072 rows of 64 bits
@@ -39,7 +43,7 @@ def _marked(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` stands in ``keys``, a frame with this one column; null stands in no list."""
     keys = stored(keys.distinct(), "keys")
-    return _marked(rows, keys, key).filter(F.col(_MARK) == 1).drop(_MARK).join(keys, key, "left_semi")
+    return join_large_sides(_marked(rows, keys, key).filter(F.col(_MARK) == 1), keys, key).select(*rows.columns)
 
 
 def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -47,7 +51,8 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     keys = stored(keys.distinct(), "keys")
     marked = _marked(rows, keys, key)
     listed = F.coalesce(F.col(_MARK), F.lit(0)) == 1
-    return marked.filter(~listed).drop(_MARK).unionByName(marked.filter(listed).drop(_MARK).join(keys, key, "left_anti"))
+    met = join_large_sides(marked.filter(listed).drop(_MARK), keys.withColumn(_MARK, F.lit(1)), key, "left")
+    return marked.filter(~listed).drop(_MARK).unionByName(met.filter(F.col(_MARK).isNull()).drop(_MARK))
 
 
 def with_details(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
@@ -60,4 +65,4 @@ def with_details(rows: DataFrame, details: DataFrame, key: str) -> DataFrame:
     listed = F.coalesce(F.col(_MARK), F.lit(0)) == 1
     none = [F.lit(None).cast(kind).alias(name) for name, kind in details.dtypes if name != key]
     return (marked.filter(~listed).select(*rows.columns, *none)
-            .unionByName(marked.filter(listed).drop(_MARK).join(details, key, "left")))
+            .unionByName(join_large_sides(marked.filter(listed).drop(_MARK), details, key, "left")))

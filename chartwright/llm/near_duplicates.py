@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.operators.components import connected_components
+from chartwright.operators.joins import join_large_sides
 from chartwright.llm.key_lists import with_keys, without_keys
 from chartwright.sources.scratch import stored
 
@@ -155,7 +156,7 @@ def _tasks(groups: DataFrame) -> DataFrame:
     total = groups.count()
     mixed = F.pmod(F.xxhash64("component"), F.lit(max(1, total // TASK_TEXTS)))
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    return (groups.join(sizes, "component").withColumn("blocks", blocks)
+    return (join_large_sides(groups, sizes, "component").withColumn("blocks", blocks)
             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .select("node", "component", "block", F.when(F.col("blocks") == 1, F.struct(F.lit(None).cast("long").alias("group"), mixed.alias("i"), F.lit(0).alias("j")))
@@ -181,7 +182,7 @@ def link_texts(docs: DataFrame, groups: DataFrame, similar: Callable[[list[str],
                 found.append(pd.DataFrame({"node": group["node"], "root": root, "links": links})[links > 0])
         return pd.concat(found) if found else pd.DataFrame({"node": [], "root": [], "links": []}).astype("int64")
 
-    texts = docs.join(_tasks(groups), "node")
+    texts = join_large_sides(docs, _tasks(groups), "node")
     return texts.groupBy("task").applyInPandas(compare, "node bigint, root bigint, links bigint")
 
 
@@ -196,19 +197,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", th
     rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).filter("key is not null")
     sketches = stored(text_classes(rows, "key"), "text-classes")
     classes = stored(sketches.groupBy("words").agg(F.min("key").alias("node"), F.count(F.lit(1)).alias("n_copies")), "classes")
-    first = sketches.join(classes.select("words", F.col("node").alias("key")), ["words", "key"]).select(F.col("key").alias("node"), "bands")
+    first = join_large_sides(sketches, classes.select("words", F.col("node").alias("key")), ["words", "key"]).select(F.col("key").alias("node"), "bands")
     buckets = first.distinct().select("node", F.posexplode("bands").alias("band", "value"))
     hubs = buckets.groupBy("band", "value").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last")
-    candidates = buckets.join(hubs, ["band", "value"]).filter("node <> hub").select("node", "hub").distinct()
+    candidates = join_large_sides(buckets, hubs, ["band", "value"]).filter("node <> hub").select("node", "hub").distinct()
     groups = connected_components(candidates, "node", "hub")
     texts = with_keys(rows, groups.select(F.col("node").alias("key")), "key").select(F.col("key").alias("node"), "text")
     needed = least_matches(threshold, TOLERANCE)
     links = stored(link_texts(texts, groups, lambda texts, blocks: similar_pairs(texts, blocks, threshold, needed)), "links")
     linked = connected_components(links, "node", "root")
     degrees = links.groupBy("node").agg(F.sum("links").alias("n_links"))
-    labels = (classes.join(linked, "node", "left").join(degrees, "node", "left")
+    labels = (join_large_sides(join_large_sides(classes, linked, "node", "left"), degrees, "node", "left")
               .select("words", F.coalesce("component", "node").alias("class_id"), "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links")))
-    return sketches.select("key", "words").join(labels, "words").select(F.col("key").alias(key), "class_id", "n_copies", "n_links")
+    return join_large_sides(sketches.select("key", "words"), labels, "words").select(F.col("key").alias(key), "class_id", "n_copies", "n_links")
 
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = THRESHOLD) -> DataFrame:

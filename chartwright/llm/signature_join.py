@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartwright.operators.components import connected_components
+from chartwright.operators.joins import join_large_sides
 from chartwright.llm.key_lists import with_keys
 from chartwright.llm.near_duplicates import link_texts, shared_shingles, spanning_roots
 from chartwright.sources.scratch import stored
@@ -143,7 +144,7 @@ def candidate_groups(sets: DataFrame) -> DataFrame:
     """Rows (node, component): groups that hold both ends of every pair above the match threshold."""
     posts = stored(postings(sets), "postings")
     lengths = posts.groupBy("post").agg(F.count(F.lit(1)).alias("length"), F.min("node").alias("root")).filter("length > 1")
-    shared = stored(posts.join(lengths, "post"), "shared-postings")
+    shared = stored(join_large_sides(posts, lengths, "post"), "shared-postings")
     tasks = max(1, shared.count() // TASK_POSTS)
     short = shared.filter(F.col("length") <= LONGEST_POSTING).withColumn("task", F.pmod(F.xxhash64("post"), F.lit(tasks)))
     trees = short.select("task", "post", "node", "signature").groupBy("task").applyInPandas(lambda rows: matching_sets(rows), "node bigint, root bigint")
@@ -172,6 +173,6 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     groups = candidate_groups(sets)
     first = with_keys(rows, groups.select(F.col("node").alias("key")), "key").select(F.col("key").alias("node"), "text")
     linked = connected_components(link_texts(first, groups, similar_sets), "node", "root")
-    labels = sets.select("digest", "node").join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
+    labels = join_large_sides(sets.select("digest", "node"), linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "key")
-    return found.join(labels, "digest", "left").select(F.col("key").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("key")).alias("kept"))
+    return join_large_sides(found, labels, "digest", "left").select(F.col("key").alias(key), "n_shingles", component.alias("component_id"), (component == F.col("key")).alias("kept"))

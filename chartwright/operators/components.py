@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartwright.operators.joins import join_large_sides
 from chartwright.sources.scratch import stored
 
 JUMPS = 3   # how often a round follows parents; long chains shrink by 2**JUMPS in it
@@ -28,14 +29,14 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
         parents = stored(parents, "parents")
         for _ in range(JUMPS):
             above = parents.select(F.col("node").alias("up"), F.col("up").alias("top"))
-            parents = parents.join(above, "up").select("node", F.col("top").alias("up"))
+            parents = join_large_sides(parents, above, "up").select("node", F.col("top").alias("up"))
         parents = stored(parents, "parents")
         if found is None:
             found = parents.select("node", F.col("up").alias("component"))
         else:
             step = parents.select(F.col("node").alias("component"), "up")
-            found = stored(found.join(step, "component", "left").select("node", F.coalesce("up", "component").alias("component")), "components")
-        ends = left.join(parents.select(F.col("node").alias("a"), F.col("up").alias("x")), "a")
-        ends = ends.join(parents.select(F.col("node").alias("b"), F.col("up").alias("y")), "b")
+            found = stored(join_large_sides(found, step, "component", "left").select("node", F.coalesce("up", "component").alias("component")), "components")
+        ends = join_large_sides(left, parents.select(F.col("node").alias("a"), F.col("up").alias("x")), "a")
+        ends = join_large_sides(ends, parents.select(F.col("node").alias("b"), F.col("up").alias("y")), "b")
         left = stored(tidy(ends.select(F.col("x").alias("a"), F.col("y").alias("b"))), "edges")
     return left.select(F.col("a").alias("node"), F.col("b").alias("component")) if found is None else found

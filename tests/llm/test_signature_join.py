@@ -89,3 +89,14 @@ def test_rows_by_a_list_of_keys(spark, monkeypatch, n):
     assert sorted(r.bits for r in kept) == sorted(i for i in range(2000) if i in listed)
     assert sorted(r.bits for r in rest) == sorted(i for i in range(2000) if i not in listed)
     assert with_keys(rows, keys, "k").columns == without_keys(rows, keys, "k").columns == rows.columns
+
+
+def test_nothing_that_grows_with_the_documents_is_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"a {i % 3} b c") for i in range(9)], "doc_id bigint, text string")
+    listed = docs.select("doc_id").filter("doc_id < 5")
+    assert "BroadcastHashJoin" not in J.similar_texts(docs)._jdf.queryExecution().executedPlan().toString()
+    for select, found in ((with_keys, range(5)), (without_keys, range(5, 9))):
+        rows = select(docs, listed, "doc_id")
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "LeftSemi" not in plan and "LeftAnti" not in plan     # these would come before the bitmap
+        assert sorted(r.doc_id for r in rows.collect()) == list(found)
