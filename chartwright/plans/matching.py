@@ -21,8 +21,10 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartwright.operators.joins import join_large_sides
 from chartwright.plans.catalog import folded
 from chartwright.plans.credits import stripped
+from chartwright.sources.scratch import stored
 
 MOST_EDITS = 2
 CHARACTERS_PER_EDIT = 10
@@ -75,12 +77,13 @@ def similar_songs(songs: DataFrame, tracks: DataFrame) -> DataFrame:
 
     Both frames hold distinct comparison forms as ``title`` and ``artist``.
     """
+    # A plain explode() adds a filter on the keys' array, which Spark would compute once more per song.
     limit = F.least(F.lit(MOST_EDITS), F.floor((F.char_length("title") + F.char_length("artist")) / CHARACTERS_PER_EDIT))
-    left = songs.withColumn("most", limit).where("most > 0").withColumn("key", F.explode(_keys(F.col("title"), F.col("artist"), _windows))).where("key IS NOT NULL")
+    left = songs.withColumn("most", limit).where("most > 0").withColumn("key", F.explode_outer(_keys(F.col("title"), F.col("artist"), _windows))).where("key IS NOT NULL")
     right = tracks.select(F.col("title").alias("track_title"), F.col("artist").alias("track_artist"),
-                          F.explode(_keys(F.col("title"), F.col("artist"), _pieces)).alias("key"))
+                          F.explode_outer(_keys(F.col("title"), F.col("artist"), _pieces)).alias("key"))
     edits = [F.levenshtein("title", "track_title", MOST_EDITS), F.levenshtein("artist", "track_artist", MOST_EDITS)]   # -1 beyond the limit
-    pairs = left.join(right, "key").select("title", "artist", "track_title", "track_artist", "most", edits[0].alias("in_title"), edits[1].alias("in_artist"))
+    pairs = join_large_sides(left, right, "key").select("title", "artist", "track_title", "track_artist", "most", edits[0].alias("in_title"), edits[1].alias("in_artist"))
     close = pairs.where("in_title >= 0 AND in_artist >= 0 AND in_title + in_artist BETWEEN 1 AND most")
     return close.select("title", "artist", "track_title", "track_artist", (F.col("in_title") + F.col("in_artist")).alias("edits")).distinct()
 
@@ -95,16 +98,18 @@ def match_songs(charts: DataFrame, tracks: DataFrame) -> DataFrame:
         return rows.withColumns({"title": bare_title(F.col("song_title")), "by": folded(stripped(F.col("artist"))), "whole": folded(stripped(F.col("song_title")))})
 
     named = F.col("song_title").isNotNull() & F.col("artist").isNotNull()
-    songs = forms(charts.where(named).select("song_title", "artist").distinct())
+    # Stored, as Spark would otherwise work out the forms of every chart row in each of the joins below.
+    songs = stored(forms(charts.where(named).select("song_title", "artist").distinct()), "charted-songs")
     known = forms(tracks.where(named).select("song_title", "artist", F.col("alltime_rank").cast("long").alias("alltime_rank")).distinct())
     known = known.select(F.col("title").alias("track_title"), F.col("by").alias("track_artist"), F.col("whole").alias("track_whole"),
                          F.struct(F.col("alltime_rank").isNull().alias("unranked"), "alltime_rank", F.col("song_title").alias("title"), "artist").alias("track"))
+    known = stored(known, "known-songs")
     asked, offered = songs.select("title", F.col("by").alias("artist")).distinct(), known.select(F.col("track_title").alias("title"), F.col("track_artist").alias("artist")).distinct()
-    equal = asked.join(offered, ["title", "artist"], "left_semi")
+    equal = join_large_sides(asked, offered, ["title", "artist"], "left_semi")
     same = equal.select("title", "artist", F.col("title").alias("track_title"), F.col("artist").alias("track_artist"), F.lit(0).alias("edits"))
-    pairs = same.unionByName(similar_songs(asked.join(equal, ["title", "artist"], "left_anti"), offered)).withColumnRenamed("artist", "by")
-    candidates = pairs.join(known, ["track_title", "track_artist"])
-    best = songs.join(candidates, ["title", "by"], "left").groupBy("song_title", "artist").agg(
+    pairs = same.unionByName(similar_songs(join_large_sides(asked, equal, ["title", "artist"], "left_anti"), offered)).withColumnRenamed("artist", "by")
+    candidates = join_large_sides(pairs, known, ["track_title", "track_artist"])
+    best = join_large_sides(songs, candidates, ["title", "by"], "left").groupBy("song_title", "artist").agg(
         F.min(F.when(F.col("track").isNotNull(), F.struct("edits", (F.col("whole") != F.col("track_whole")).alias("cut"), "track"))).alias("best"))
     return best.select("song_title", "artist", F.col("best.track.title").alias("track_title"), F.col("best.track.artist").alias("track_artist"),
                        F.col("best.track.alltime_rank").alias("alltime_rank"), F.col("best.edits").cast("int").alias("edits"))

@@ -177,6 +177,11 @@ def test_song_matching_on_edited_names(spark):
     assert got == want and {0, 1, 2, None} == {x[3] for x in want.values()}
 
 
+def test_song_matching_broadcasts_no_side_that_grows(spark, small_dir):
+    plan = jobs.match_chart_songs(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_song_matching_on_the_tables(spark, folder, charts):
     tracks = {(r.song_title, r.artist, r.alltime_rank) for r in _named(R.raw_tracks(spark, folder).collect())}
     got = {(r.song_title, r.artist): tuple(r)[2:] for r in jobs.match_chart_songs(spark, folder).collect()}
