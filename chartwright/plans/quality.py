@@ -1,8 +1,8 @@
 """Data-quality reports and quarantines for the raw inputs.
 
 Repeated rows are found by grouping on every data column, which Spark does
-with a partial aggregation before the shuffle: a row repeated a million
-times costs one row per task. Rank lookups against the track table use a
+with a partial aggregation before the shuffle, except where whole rows are
+kept (:func:`dedup_chart_rows`). Rank lookups against the track table use a
 distinct list of track ranks, broadcast only when measured to fit.
 """
 
@@ -44,9 +44,11 @@ def dedup_chart_rows(charts: DataFrame) -> DataFrame:
     The earliest copy is the least (landed_at, file_name) pair; ``copies``
     counts the rows in the set, so the copies add up to the input rows. A
     minimum over a pair holding text has no fixed-width buffer, so Spark
-    aggregates by sorting; it still aggregates partially before the shuffle,
-    so a set of a million copies leaves each task as one row.
+    aggregates by sorting. Few rows have copies, so the rows are dealt out
+    first and sorted once, in small partitions, instead of before and after
+    the shuffle.
     """
+    charts = charts.repartition("snapshot_date", "wrapped_2025_rank", "song_title", "artist")
     first = F.min(F.struct("landed_at", "file_name"))
     return (charts.groupBy(*CHART_ROW_IDENTITY)
             .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))

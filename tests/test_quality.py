@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from chartwright import jobs
 from chartwright.plans import layers as L
 from chartwright.plans import quality as Q
 from chartwright.schemas import RAW_CHARTS, RAW_TRACKS
@@ -127,3 +128,8 @@ def test_song_key_join_matches_exactly(spark):
                       on=L.SONG_KEY, as_of="2026-01-10")
     got = sorted((r.rank, r.track_id, r.track_name) for r in silver.collect())
     assert got == [(1, "10", "A"), (1, "11", "A")]
+
+
+def test_whole_chart_rows_are_sorted_after_the_shuffle_only(spark, small_dir):
+    plan = jobs.dedup_chart_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
