@@ -78,7 +78,12 @@ def song_keys(rows: DataFrame) -> DataFrame:
 
 
 def song_debuts(charts: DataFrame) -> DataFrame:
-    """For each song its chart row that landed first, with the song's comparison keys."""
+    """For each song its chart row that landed first, with the song's comparison keys.
+
+    Spark finds the least row by sorting. Dealing the rows out by song and file first keeps
+    each sort small, also that of a song with very many rows.
+    """
     order = ["landed_at", "file_name", "snapshot_date", "wrapped_2025_rank", "song_title", "artist"]
-    first = song_keys(ranked_rows(charts)).groupBy(*SONG_KEY).agg(F.min(F.struct(*order)).alias("first"))
+    rows = song_keys(ranked_rows(charts)).select(*SONG_KEY, *order).repartition(*SONG_KEY, "file_name")
+    first = rows.groupBy(*SONG_KEY).agg(F.min(F.struct(*order)).alias("first"))
     return first.select(*SONG_KEY, *[f"first.{c}" for c in column_names(SONG_DEBUTS)])

@@ -232,3 +232,8 @@ def test_debuts_come_once_and_stay(spark, folder, charts, tmp_path):
         assert before <= set(after)
     keys = SO.song_keys(spark.table(ST.debuts_table(prefix))).select("_title", "_artist")
     assert keys.distinct().count() == len(after) == len(first)
+
+
+def test_debuts_are_sought_in_dealt_out_rows(spark, small_dir):
+    plan = SO.song_debuts(R.raw_charts(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2 and plan.rindex("Aggregate") < plan.rindex("Exchange")
