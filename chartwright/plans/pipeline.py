@@ -124,14 +124,14 @@ def write_silver_rejects(spark: SparkSession, raw_charts: DataFrame, raw_tracks:
 
 
 def land_csv_files(spark: SparkSession, raw_tracks: DataFrame, raw_charts: DataFrame, prefix: str) -> tuple[str, str]:
-    """Put the raw rows into the raw layer as header CSV files; the folders of the all-time and the chart files.
+    """Put the raw rows into the raw layer as gzipped header CSV files; the folders of the all-time and the chart files.
 
     A chart file holds one snapshot, and its path names the date. Each landing gets folders of its own.
     """
     T.create_layers(spark, prefix)
     landing = f"{T.layer_location(spark, prefix, 'raw')}/landing_{uuid.uuid4().hex}"
-    R.write_csv(raw_tracks.select(*TRACK_DATA_COLUMNS), f"{landing}/alltime")
-    R.write_csv(raw_charts.select(*CHART_DATA_COLUMNS, "snapshot_date"), f"{landing}/charts", "snapshot_date")
+    R.write_csv(raw_tracks.select(*TRACK_DATA_COLUMNS), f"{landing}/alltime", compression="gzip")
+    R.write_csv(raw_charts.select(*CHART_DATA_COLUMNS, "snapshot_date"), f"{landing}/charts", "snapshot_date", "gzip")
     return f"{landing}/alltime", f"{landing}/charts"
 
 

@@ -67,3 +67,10 @@ def test_file_reader_and_line_parser_agree(spark, tmp_path):
     read = R.read_csv(spark, str(path), RAW_TRACKS)
     assert rejected.count() == 0
     assert_same_rows(rows_of(drop_empty_rows(parsed.select(*read.columns))), rows_of(drop_empty_rows(read)))
+
+
+def test_landed_files_are_compressed(spark, small_dir):
+    tracks, charts = R.raw_tracks(spark, small_dir).limit(5), R.raw_charts(spark, small_dir).limit(5)
+    for folder in P.land_csv_files(spark, tracks, charts, "t_compressed"):
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path").collect()
+        assert files and all(f.path.endswith(".csv.gz") for f in files)
