@@ -36,8 +36,11 @@ from chartwright.sources import csv_lines as CL
 from chartwright.sources import tables as T
 
 
-# Files per micro-batch: a backlog is worked off in bounded batches, each a
-# point a restarted query resumes from.
+# Bytes of files per micro-batch: a backlog is worked off in bounded batches, each a
+# point a restarted query resumes from. What a task sorts to join or write its share of
+# a batch stays the same however much has landed.
+MAX_BYTES_PER_TRIGGER = 256 * 1024 * 1024
+# Files per micro-batch of song debuts: the first row of a song is found within a batch.
 MAX_FILES_PER_TRIGGER = 1000
 
 
@@ -71,17 +74,20 @@ def _is_file(spark: SparkSession, path: str) -> bool:
 
 
 def read_landed(spark: SparkSession, path: str, schema: StructType | None = None,
-                max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+                max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet rows landing under ``path``, a folder or a single file.
 
     A single file is watched through its folder, filtered to its name.
-    Without a schema, the schema of the rows already there is used.
+    Without a schema, the schema of the rows already there is used. A batch takes
+    up to :data:`MAX_BYTES_PER_TRIGGER`, or the given number of files instead.
     """
     if schema is None:
         schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(MAX_BYTES_PER_TRIGGER))
     if _is_file(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).load(folder)
@@ -115,7 +121,7 @@ def append_to_table(rows: DataFrame, table: str, checkpoint: str, partition_by:
 
 
 def start_chart_ingest(spark: SparkSession, source: str, prefix: str, available_now: bool = True,
-                       max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Conform landed chart rows and append them to bronze charts, laid out by snapshot.
 
     Each row is stamped with the time of the micro-batch that loads it.
@@ -137,7 +143,7 @@ def _silver_stream(spark: SparkSession, source: str, prefix: str, as_of: str | N
 
 def start_silver(spark: SparkSession, source: str, prefix: str, as_of: str | None = None,
                  available_now: bool = True,
-                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Join each arriving chart row to the stored track table and append its silver rows.
 
     The bronze track table of ``prefix`` must exist. It is read as a table;
@@ -152,7 +158,7 @@ def start_silver(spark: SparkSession, source: str, prefix: str, as_of: str | Non
 
 def start_gold(spark: SparkSession, source: str, prefix: str, as_of: str | None = None,
                available_now: bool = True,
-               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> StreamingQuery:
+               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep the gold summary current: each batch rewrites the snapshots it touched."""
     table = P.gold_table(prefix)
     T.create_table(spark, table, GOLD, ("snapshot_date",))
@@ -194,7 +200,7 @@ def start_song_debuts(spark: SparkSession, source: str, prefix: str, available_n
 
 
 def start_csv_lines(spark: SparkSession, source: str, prefix: str, available_now: bool = True,
-                    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
+                    max_files_per_trigger: int | None = None,
                     ) -> tuple[StreamingQuery, StreamingQuery]:
     """Parse landed chart CSV lines into typed rows and a quarantine, as two exactly-once streams."""
     T.create_layers(spark, prefix)

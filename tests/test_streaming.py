@@ -111,3 +111,13 @@ def test_recreated_table_is_filled_again(spark, small_dir, landing):
     time.sleep(1)
     ST.run(ST.start_chart_ingest(spark, landing + "/*", prefix))
     assert spark.table(P.charts_table(prefix)).count() == n == charts.count()
+
+
+def test_batches_are_bounded_by_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ST, "MAX_BYTES_PER_TRIGGER", 1)
+    spark.range(30).repartition(3).write.parquet(str(tmp_path / "landed"))
+    sizes = []
+    rows = ST.read_landed(spark, str(tmp_path / "landed"))
+    query = rows.writeStream.option("checkpointLocation", str(tmp_path / "progress")).trigger(availableNow=True)
+    ST.run(query.foreachBatch(lambda batch, _: sizes.append(batch.count())).start())
+    assert len(sizes) == 3 and sum(sizes) == 30
