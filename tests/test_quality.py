@@ -133,3 +133,8 @@ def test_song_key_join_matches_exactly(spark):
 def test_whole_chart_rows_are_sorted_after_the_shuffle_only(spark, small_dir):
     plan = jobs.dedup_chart_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_silver_from_unique_rows_deals_rows_out_before_it_compares_them(spark, small_dir):
+    plan = jobs.silver_from_unique_chart_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan and plan.rindex("Aggregate") < plan.index("REPARTITION_BY_COL")
