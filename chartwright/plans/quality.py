@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from chartwright.functions import classify as C
 from chartwright.operators.clean import all_null
-from chartwright.operators.joins import join_small_side
+from chartwright.operators.joins import join_small_side, measure
 from chartwright.schemas import CHART_DATA_COLUMNS, TRACK_DATA_COLUMNS
 
 CHART_ROW_IDENTITY = [*CHART_DATA_COLUMNS, "snapshot_date"]
+# Whole chart rows that one task compares, so that its memory does not grow with the table.
+ROWS_PER_TASK = 500_000
 REJECT_REASONS = ("null_key", "no_track", "cutoff")
 
 
@@ -38,17 +40,27 @@ def with_track_match(charts: DataFrame, tracks: DataFrame) -> DataFrame:
     return joined.drop("_track_rank").withColumn("_has_track", F.coalesce("_has_track", F.lit(False)))
 
 
-def dedup_chart_rows(charts: DataFrame) -> DataFrame:
+def _deal_out(charts: DataFrame, rows_per_task: int) -> DataFrame:
+    """Chart rows with all copies of a row in one partition: the session's number of partitions, or more for a large table."""
+    keys = ["snapshot_date", "wrapped_2025_rank", "song_title", "artist"]
+    n_rows, _ = measure(charts.select("snapshot_date"))
+    n = -(-n_rows // rows_per_task)
+    if n > int(charts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return charts.repartition(n, *keys)
+    return charts.repartition(*keys)
+
+
+def dedup_chart_rows(charts: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per set of copies (equal data columns and snapshot), earliest landed copy kept.
 
     The earliest copy is the least (landed_at, file_name) pair; ``copies``
     counts the rows in the set, so the copies add up to the input rows. A
     minimum over a pair holding text has no fixed-width buffer, so Spark
     aggregates by sorting. Few rows have copies, so the rows are dealt out
-    first and sorted once, in small partitions, instead of before and after
-    the shuffle.
+    first and sorted once, in partitions of about ``rows_per_task`` rows at
+    most, instead of before and after the shuffle.
     """
-    charts = charts.repartition("snapshot_date", "wrapped_2025_rank", "song_title", "artist")
+    charts = _deal_out(charts, rows_per_task)
     first = F.min(F.struct("landed_at", "file_name"))
     return (charts.groupBy(*CHART_ROW_IDENTITY)
             .agg(first.alias("_first"), F.count(F.lit(1)).alias("copies"))

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from chartwright import jobs
+from chartwright.operators import joins
 from chartwright.plans import layers as L
 from chartwright.plans import quality as Q
 from chartwright.schemas import RAW_CHARTS, RAW_TRACKS
@@ -138,3 +139,24 @@ def test_whole_chart_rows_are_sorted_after_the_shuffle_only(spark, small_dir):
 def test_silver_from_unique_rows_deals_rows_out_before_it_compares_them(spark, small_dir):
     plan = jobs.silver_from_unique_chart_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_COL" in plan and plan.rindex("Aggregate") < plan.index("REPARTITION_BY_COL")
+
+
+def test_large_tables_are_compared_in_more_partitions(frames):
+    charts, _ = frames
+    charts = charts.unionByName(charts)
+    few, many = Q.dedup_chart_rows(charts), Q.dedup_chart_rows(charts, rows_per_task=1)
+    assert many.rdd.getNumPartitions() == charts.count() == 16
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
+
+
+def test_chart_rows_are_not_sorted_to_meet_tracks_too_large_to_broadcast(frames, monkeypatch):
+    charts, tracks = L.bronze_charts(frames[0]), L.bronze_tracks(frames[1])
+    broadcast, hashed = (L.silver(charts, tracks, as_of="2026-01-10", max_broadcast_bytes=limit) for limit in (None, 1))
+    monkeypatch.setattr(joins, "TASK_SHARE_BYTES", 0)
+    merged = L.silver(charts, tracks, as_of="2026-01-10", max_broadcast_bytes=1)
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (broadcast, hashed, merged)]
+    assert [next(j for j in ("BroadcastHashJoin", "ShuffledHashJoin", "SortMergeJoin") if j in p) for p in plans] == [
+        "BroadcastHashJoin", "ShuffledHashJoin", "SortMergeJoin"]
+    assert "Sort " not in plans[1]
+    rows = [sorted(map(str, df.collect())) for df in (broadcast, hashed, merged)]
+    assert rows[0] == rows[1] == rows[2] and len(rows[0]) == 14
